@@ -58,3 +58,18 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the tables of one job run, inside the shared checkpoint folder.
+
+    Raises when the session names no checkpoint folder: a cluster must
+    provide a shared location, and the library never falls back to a
+    machine-local one.
+    """
+    import uuid
+
+    root = checkpoint_dir(spark)
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder to run jobs that write tables")
+    return f"{root.rstrip('/')}/erpmart-runs/{name}-{uuid.uuid4().hex}"
