@@ -531,3 +531,34 @@ def nightly_warehouse_refresh(spark, source_dir):
     folder = run_folder(spark, "nightly_warehouse_refresh")
     rows = pipeline.nightly_warehouse_refresh(spark, source_dir, folder, BuildSettings.from_session(spark))
     return pipeline.counts_frame(spark, rows, ["layer", "entity", "row_count"])
+
+
+# Streams ---------------------------------------------------------------------------
+def stock_balance_stream(spark, source_dir):
+    """Current balance per item and warehouse from the ledger read as a stream."""
+    from erpmart.streaming import jobs as streams
+
+    folder = run_folder(spark, "stock_balance_stream")
+    ledger = streams.table_stream(spark, streams.export_glob(source_dir, "stock_ledger_entry"), "stock_ledger_entry")
+    return streams.stock_balance_stream(ledger, f"{folder}/out", f"{folder}/checkpoint")
+
+
+def stock_daily_flow_stream(spark, source_dir):
+    """Daily inbound and outbound stock quantities from the ledger read as a stream."""
+    from erpmart.streaming import jobs as streams
+
+    folder = run_folder(spark, "stock_daily_flow_stream")
+    ledger = streams.table_stream(spark, streams.export_glob(source_dir, "stock_ledger_entry"), "stock_ledger_entry")
+    return streams.stock_daily_flow_stream(ledger, f"{folder}/out", f"{folder}/checkpoint")
+
+
+def sales_order_change_stream(spark, source_dir):
+    """Staged sales orders kept current from the order table read as a stream."""
+    from erpmart.streaming import jobs as streams
+
+    folder = run_folder(spark, "sales_order_change_stream")
+    orders = streams.table_stream(spark, streams.export_glob(source_dir, "sales_order"), "sales_order")
+    staged = streams.sales_order_change_stream(
+        orders, _w(spark, source_dir).raw("customer_master"), f"{folder}/out", f"{folder}/checkpoint"
+    )
+    return staged.select(*streams.ORDER_SNAPSHOT_COLUMNS)

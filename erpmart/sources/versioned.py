@@ -43,3 +43,12 @@ def write_next(df: DataFrame, root: str) -> int:
     version = (found[-1] + 1) if found else 1
     df.write.mode("errorifexists").parquet(version_path(root, version))
     return version
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of the table at ``root``, replacing a partial earlier attempt.
+
+    Streaming sinks call this with the micro-batch id, so a replayed batch
+    rewrites the same version instead of adding one.
+    """
+    df.write.mode("overwrite").parquet(version_path(root, version))
