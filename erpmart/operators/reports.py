@@ -138,7 +138,9 @@ def order_kpis(order_lines: DataFrame) -> DataFrame:
 
 
 # Inventory analytics ---------------------------------------------------------
-LATEST_FIRST = [c("date_id").desc_nulls_first(), c("entry_id").desc()]
+def latest_first() -> list:
+    """Movement order for "latest": greatest date_id (NULL highest), then greatest entry_id."""
+    return [c("date_id").desc_nulls_first(), c("entry_id").desc()]
 
 
 def _known_pairs(movements: DataFrame, dim_item: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
@@ -152,7 +154,7 @@ def current_stock(movements: DataFrame, dim_item: DataFrame, dim_warehouse: Data
     latest = latest_per_key(
         movements.select("item_key", "warehouse_key", "date_id", "entry_id", "qty_after_transaction"),
         ["item_key", "warehouse_key"],
-        LATEST_FIRST,
+        latest_first(),
     )
     return _known_pairs(latest, dim_item, dim_warehouse).select(
         "item_key", "warehouse_key", "item_name", "warehouse_name", c("qty_after_transaction").alias("current_qty")
@@ -178,7 +180,7 @@ def stock_lookup(
         rows = rows.join(F.broadcast(first), "warehouse_id")
     else:
         rows = rows.where(c("warehouse_id") == warehouse_id)
-    return rows.orderBy(*LATEST_FIRST).limit(1).select("item_code", "warehouse_id", "entry_id", "qty_after_transaction")
+    return rows.orderBy(*latest_first()).limit(1).select("item_code", "warehouse_id", "entry_id", "qty_after_transaction")
 
 
 def _on_last_date(movements: DataFrame) -> DataFrame:
