@@ -208,13 +208,14 @@ def stg_stock_ledger(stock_ledger_entry: DataFrame) -> DataFrame:
     """Kept ledger entries, one row per entry id.
 
     Cancelled rows and rows with an unknown cancel flag are dropped. Entries
-    repeated by overlapping extracts are identical, so one row per id is kept;
-    the grouping is on the id alone and aggregates partially before the shuffle.
+    repeated by overlapping extracts are identical rows, so a ``distinct`` over
+    the kept columns leaves one of each; it plans as a hash aggregate that
+    removes repeats inside each task before the shuffle.
     """
     kept = stock_ledger_entry.where(is_not_cancelled(F.col("is_cancelled"))).select(
         F.col("name").alias("entry_id"), *LEDGER_COLUMNS
     )
-    return kept.dropDuplicates(["entry_id"])
+    return kept.distinct()
 
 
 def stg_item_variant_attribute(item: DataFrame) -> DataFrame:
