@@ -105,18 +105,29 @@ def land_raw_extract(
     return land_tables(read, f"{warehouse_dir.rstrip('/')}/raw")
 
 
+def check_staging_keys(spark: SparkSession, tables: dict[str, tuple[str, str]]) -> None:
+    """Raise :class:`StagingKeyViolation` when a stored table has a NULL or repeated id.
+
+    ``tables`` maps a table name to ``(path, key)``. All tables are checked in
+    one job (one aggregation per table, unioned).
+    """
+    checks = [(name, [key], spark.read.parquet(path).select(key)) for name, (path, key) in tables.items()]
+    failed = quality.key_uniqueness(checks).where("status <> 'PASS'").collect()
+    if failed:
+        detail = ", ".join(f"{r.table_name}.{r.key_columns}: {r.null_keys} NULL, {r.duplicate_keys} repeated" for r in failed)
+        raise StagingKeyViolation(f"staging key violations: {detail}")
+
+
 def check_staging_key(spark: SparkSession, path: str, key: str) -> None:
-    """Raise :class:`StagingKeyViolation` when the stored table at ``path`` has a NULL or repeated ``key``."""
-    df = spark.read.parquet(path).select(key)
-    row = quality.key_check(df, [key]).first()
-    if row["null_keys"] or row["duplicate_keys"]:
-        raise StagingKeyViolation(
-            f"{path}: {row['null_keys']} NULL and {row['duplicate_keys']} repeated values of {key}"
-        )
+    """Check one stored table; see :func:`check_staging_keys`."""
+    check_staging_keys(spark, {path: (path, key)})
 
 
 def build_staging_layer(spark: SparkSession, warehouse_dir: str, settings: BuildSettings) -> list[tuple[str, int]]:
-    """Write the fifteen staging tables from the landed raw layer, checking each id."""
+    """Write the fifteen staging tables from the landed raw layer, then check every id.
+
+    A NULL or repeated id fails the job before any mart is built.
+    """
     w = Warehouse(
         spark,
         settings=settings,
@@ -130,8 +141,9 @@ def build_staging_layer(spark: SparkSession, warehouse_dir: str, settings: Build
         counts.append((table, write_table(getattr(w, table), path)))
         # Later staging tables read the stored copy of their parent.
         w.__dict__[table] = spark.read.parquet(path)
-        if table in STAGING_KEYS:
-            check_staging_key(spark, path, STAGING_KEYS[table])
+    check_staging_keys(
+        spark, {t: (layer_path(warehouse_dir, "staging", t), k) for t, k in STAGING_KEYS.items()}
+    )
     return counts
 
 
