@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpmart.functions import measures as M
-from erpmart.operators.quality import _label
+from erpmart.operators.quality import label_lookup
 
 c = F.col
 
@@ -196,9 +196,9 @@ def transaction_detail(
 ) -> DataFrame:
     """Labelled invoice lines of one header territory and invoice date range (inclusive)."""
     df = fact_sales_invoice_line.where((c("territory") == territory) & c("invoice_date").between(F.lit(start), F.lit(end)))
-    df = _label(df, dim_customer, "customer_key", "customer_key", "customer_name", "customer_name")
-    df = _label(df, dim_item, "item_key", "item_key", "item_name", "item_name")
-    df = _label(df, dim_warehouse, "warehouse_key", "warehouse_key", "warehouse_name", "warehouse_name")
+    df = label_lookup(df, dim_customer, "customer_key", "customer_key", "customer_name", "customer_name")
+    df = label_lookup(df, dim_item, "item_key", "item_key", "item_name", "item_name")
+    df = label_lookup(df, dim_warehouse, "warehouse_key", "warehouse_key", "warehouse_name", "warehouse_name")
     return df.select(
         "fact_key",
         "invoice_id",

@@ -139,7 +139,8 @@ def load_freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _label(df: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, label: str, alias: str) -> DataFrame:
+def label_lookup(df: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, label: str, alias: str) -> DataFrame:
+    """Left-join ``dim.label`` (as ``alias``) onto ``df`` by ``df.fact_key = dim.dim_key``; NULL when unmatched."""
     side = dim.select(c(dim_key).alias("__lk"), c(label).alias(alias))
     return df.join(side, c(fact_key) == c("__lk"), "left").drop("__lk")
 
@@ -158,10 +159,10 @@ def sample_invoice_facts(
     instead of a sort of the whole fact.
     """
     df = fact_sales_invoice_line.where(c("fact_key") <= n)
-    df = _label(df, dim_customer, "customer_key", "customer_key", "customer_name", "customer_name")
-    df = _label(df, dim_item, "item_key", "item_key", "item_name", "item_name")
-    df = _label(df, dim_warehouse, "warehouse_key", "warehouse_key", "warehouse_name", "warehouse_name")
-    df = _label(df, dim_date, "invoice_date_id", "date_id", "full_date", "full_date")
+    df = label_lookup(df, dim_customer, "customer_key", "customer_key", "customer_name", "customer_name")
+    df = label_lookup(df, dim_item, "item_key", "item_key", "item_name", "item_name")
+    df = label_lookup(df, dim_warehouse, "warehouse_key", "warehouse_key", "warehouse_name", "warehouse_name")
+    df = label_lookup(df, dim_date, "invoice_date_id", "date_id", "full_date", "full_date")
     return df.select(
         "fact_key", "invoice_id", "customer_name", "item_name", "warehouse_name", "full_date", "qty", "net_amount", "is_return"
     ).orderBy("fact_key")
@@ -172,9 +173,9 @@ def sample_stock_facts(
 ) -> DataFrame:
     """The ``n`` stock movements with the smallest ``fact_key``, labelled."""
     df = fact_stock_movement.where(c("fact_key") <= n)
-    df = _label(df, dim_item, "item_key", "item_key", "item_name", "item_name")
-    df = _label(df, dim_warehouse, "warehouse_key", "warehouse_key", "warehouse_name", "warehouse_name")
-    df = _label(df, dim_date, "date_id", "date_id", "full_date", "full_date")
+    df = label_lookup(df, dim_item, "item_key", "item_key", "item_name", "item_name")
+    df = label_lookup(df, dim_warehouse, "warehouse_key", "warehouse_key", "warehouse_name", "warehouse_name")
+    df = label_lookup(df, dim_date, "date_id", "date_id", "full_date", "full_date")
     return df.select(
         "fact_key",
         "entry_id",
