@@ -20,6 +20,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erpmart.llm.texts import stored
 from erpmart.session import run_folder
 
 ROCKSDB = {
@@ -28,6 +29,10 @@ ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
 
+# Rows whose digest shares none of its numbers with a repeated one have no
+# copies, and their texts need not move.
+PARTS = 1 << 20
+
 
 def without_white_space(text: F.Column) -> F.Column:
     """The text without ASCII white space; a null counts as empty."""
@@ -96,13 +101,19 @@ def mark_copies(df: DataFrame, id_col: str, text_col: str, folder: str | None =
     spark = df.sparkSession
     folder = folder or run_folder(spark, "exact-copies")
     append_rows(df, id_col, text_col, folder)
-    groups = update_groups(spark, folder)
-    log = spark.read.parquet(f"{folder}/log")
+    shared = stored(update_groups(spark, folder).where("group_size > 1"), "copy-groups")
+    log = spark.read.parquet(f"{folder}/log").withColumn("part", _part("digest"))
+    # At most PARTS numbers, whatever the size of the log: safe to send to every task.
+    parts = F.broadcast(shared.select(_part("digest").alias("part")).distinct())
+    alone = log.join(parts, "part", "left_anti").select("*", F.lit(False).alias("copy"), F.lit(None).alias("keep"), F.lit(1).alias("group_size"))
+    suspects = log.join(parts, "part", "left_semi")
     content = without_white_space(F.col(f"row.`{text_col}`"))
-    shared = groups.where("group_size > 1")
-    firsts = log.join(shared, "digest").where(F.col("place") == F.col("keep.place")).select("digest", "keep", "group_size", content.alias("first"))
-    joined = log.join(firsts, "digest", "left")
-    copy = F.coalesce(content == F.col("first"), F.lit(False))
+    firsts = suspects.join(shared, "digest").where(F.col("place") == F.col("keep.place"))
+    firsts = firsts.select("digest", "keep", "group_size", content.alias("first"))
+    compared = suspects.join(firsts, "digest", "left").select(
+        *log.columns, F.coalesce(content == F.col("first"), F.lit(False)).alias("copy"), "keep", "group_size"
+    )
+    copy = F.col("copy")
     added = {
         "keep_id": F.when(copy, F.col("keep.id")).otherwise(F.col("id")),
         "group_size": F.when(copy, F.col("group_size")).otherwise(F.lit(1)).cast("long"),
@@ -110,7 +121,12 @@ def mark_copies(df: DataFrame, id_col: str, text_col: str, folder: str | None =
         "text_sha256": F.lower(F.hex("digest")),
     }
     own = [F.col(f"row.`{c}`").alias(c) for c in df.columns if c not in added]
-    return joined.select(*own, *[v.alias(k) for k, v in added.items()])
+    return compared.unionByName(alone).select(*own, *[v.alias(k) for k, v in added.items()])
+
+
+def _part(digest: str) -> F.Column:
+    """A number below PARTS that equal digests share."""
+    return F.pmod(F.xxhash64(digest), F.lit(PARTS))
 
 
 def document_copies(documents: DataFrame) -> DataFrame:
