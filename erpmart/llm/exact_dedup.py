@@ -27,6 +27,8 @@ ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    # Else each of many small stores reserves megabytes of disk for its logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # Rows whose digest shares none of its numbers with a repeated one have no
@@ -108,7 +110,9 @@ def mark_copies(df: DataFrame, id_col: str, text_col: str, folder: str | None =
     alone = log.join(parts, "part", "left_anti").select("*", F.lit(False).alias("copy"), F.lit(None).alias("keep"), F.lit(1).alias("group_size"))
     suspects = log.join(parts, "part", "left_semi")
     content = without_white_space(F.col(f"row.`{text_col}`"))
-    firsts = suspects.join(shared, "digest").where(F.col("place") == F.col("keep.place"))
+    places = F.broadcast(shared.select(_part("keep.place").alias("stays")).distinct())
+    staying = suspects.join(places, _part("place") == F.col("stays"), "left_semi")
+    firsts = staying.join(shared, "digest").where(F.col("place") == F.col("keep.place"))
     firsts = firsts.select("digest", "keep", "group_size", content.alias("first"))
     compared = suspects.join(firsts, "digest", "left").select(
         *log.columns, F.coalesce(content == F.col("first"), F.lit(False)).alias("copy"), "keep", "group_size"
@@ -124,9 +128,9 @@ def mark_copies(df: DataFrame, id_col: str, text_col: str, folder: str | None =
     return compared.unionByName(alone).select(*own, *[v.alias(k) for k, v in added.items()])
 
 
-def _part(digest: str) -> F.Column:
-    """A number below PARTS that equal digests share."""
-    return F.pmod(F.xxhash64(digest), F.lit(PARTS))
+def _part(column: str) -> F.Column:
+    """A number below PARTS that equal values share."""
+    return F.pmod(F.xxhash64(column), F.lit(PARTS))
 
 
 def document_copies(documents: DataFrame) -> DataFrame:
