@@ -96,9 +96,9 @@ def sales_by_attribute(
 def return_rate(invoice_lines: DataFrame) -> DataFrame:
     """Returned quantity as a percentage of all invoiced quantity (stored signs)."""
     returned = F.sum(F.when(c("is_return"), c("qty")).otherwise(F.lit(0).cast("decimal(18,6)")))
-    total = F.sum("qty")
+    # Doubles: a decimal quotient would be cut to a few digits.
     return invoice_lines.agg(
-        F.try_divide(returned * F.lit(100), F.when(total != 0, total)).cast("double").alias("return_rate_pct")
+        F.try_divide(returned.cast("double") * 100, F.sum("qty").cast("double")).alias("return_rate_pct")
     )
 
 

@@ -1,4 +1,6 @@
--- needs: dim_customer, dim_item, dim_item_attribute, dim_warehouse, fact_sales_order_line, fact_sales_invoice_line, fact_stock_movement
+-- needs: dim_customer, dim_item, dim_item_attribute, dim_warehouse, fact_sales_order_line, fact_sales_invoice_line, fact_stock_movement, dim_date
+SELECT 'dim_date' AS table_name, count(*) AS row_count FROM dim_date
+UNION ALL
 SELECT 'dim_customer' AS table_name, count(*) AS row_count FROM dim_customer
 UNION ALL
 SELECT 'dim_item' AS table_name, count(*) AS row_count FROM dim_item

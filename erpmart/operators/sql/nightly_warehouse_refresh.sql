@@ -1,4 +1,6 @@
--- needs: stg_customer, stg_item, stg_warehouse, stg_sales_order, stg_sales_order_item, stg_sales_invoice, stg_sales_invoice_item, stg_stock_ledger, stg_item_variant_attribute, stg_bom, stg_work_order, stg_work_order_item, stg_job_card, stg_purchase_order, stg_purchase_order_item, dim_customer, dim_item, dim_item_attribute, dim_warehouse, fact_sales_order_line, fact_sales_invoice_line, fact_stock_movement, fact_material_shortage, fact_sales_order_readiness, fact_item_master_readiness, fact_work_order_readiness, fact_purchase_readiness
+-- needs: stg_customer, stg_item, stg_warehouse, stg_sales_order, stg_sales_order_item, stg_sales_invoice, stg_sales_invoice_item, stg_stock_ledger, stg_item_variant_attribute, stg_bom, stg_work_order, stg_work_order_item, stg_job_card, stg_purchase_order, stg_purchase_order_item, dim_customer, dim_item, dim_item_attribute, dim_warehouse, fact_sales_order_line, fact_sales_invoice_line, fact_stock_movement, fact_material_shortage, fact_sales_order_readiness, fact_item_master_readiness, fact_work_order_readiness, fact_purchase_readiness, dim_date
+SELECT 'mart' AS layer, 'dim_date' AS entity, count(*) AS row_count FROM dim_date
+UNION ALL
 SELECT 'raw' AS layer, 'warehouse' AS entity, count(*) AS row_count FROM warehouse
 UNION ALL
 SELECT 'raw' AS layer, 'customer_master' AS entity, count(*) AS row_count FROM customer_master

@@ -1,3 +1,3 @@
 -- needs: fact_sales_invoice_line
-SELECT CAST(CAST(sum(CASE WHEN is_return THEN qty ELSE 0 END) AS DECIMAL(38, 6)) * 100 / nullif(sum(qty), 0) AS DOUBLE) AS return_rate_pct
+SELECT 100 * CAST(coalesce(sum(qty) FILTER (is_return), 0) AS DOUBLE) / CAST(nullif(sum(qty), 0) AS DOUBLE) AS return_rate_pct
 FROM fact_sales_invoice_line

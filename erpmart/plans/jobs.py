@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpmart.functions.text import clean_strings
-from erpmart.operators import bi, quality, reports
+from erpmart.operators import bi, inventory, quality, reports, sales_detail
 from erpmart.plans import pipeline
 from erpmart.plans.warehouse import Warehouse
 from erpmart.session import run_folder
@@ -494,6 +494,67 @@ def aggregate_tables(spark, source_dir):
     return spark.read.parquet(first)
 
 
+# Listings, growth and coverage -----------------------------------------------------
+def order_detail(spark, source_dir):
+    w = _w(spark, source_dir)
+    return sales_detail.order_detail(w.fact_sales_order_line, w.dim_customer, w.dim_item, w.dim_warehouse)
+
+
+def stock_movement_detail(spark, source_dir):
+    w = _w(spark, source_dir)
+    return sales_detail.stock_movement_detail(w.stock_movements, w.dim_item, w.dim_warehouse)
+
+
+def week_day_drilldown(spark, source_dir):
+    w = _w(spark, source_dir)
+    return sales_detail.week_day_drilldown(w.sales_invoice_lines, w.dim_date)
+
+
+def customer_growth_by_month(spark, source_dir):
+    return sales_detail.customer_growth_by_month(_w(spark, source_dir).sales_invoice_lines)
+
+
+def order_invoice_coverage(spark, source_dir):
+    w = _w(spark, source_dir)
+    return sales_detail.order_invoice_coverage(
+        w.stg_sales_order, w.stg_sales_order_item, w.stg_sales_invoice, w.stg_sales_invoice_item
+    )
+
+
+# Stock beyond single balances ------------------------------------------------------
+def stock_ageing_by_warehouse(spark, source_dir):
+    return inventory.stock_ageing_by_warehouse(_w(spark, source_dir).stg_stock_ledger)
+
+
+def stock_ledger_continuity(spark, source_dir):
+    return inventory.stock_ledger_continuity(_w(spark, source_dir).stg_stock_ledger)
+
+
+def stock_value_up_warehouse_tree(spark, source_dir):
+    w = _w(spark, source_dir)
+    return inventory.stock_value_up_warehouse_tree(w.stg_stock_ledger, w.raw("warehouse"))
+
+
+def material_request_shortfall(spark, source_dir):
+    w = _w(spark, source_dir)
+    return inventory.material_request_shortfall(w.raw("material_request"), w.raw("material_request_item"), w.stg_stock_ledger)
+
+
+def projected_stock(spark, source_dir):
+    w = _w(spark, source_dir)
+    return inventory.projected_stock(
+        w.stg_item,
+        w.fact_material_shortage,
+        w.fact_purchase_readiness,
+        w.raw("material_request"),
+        w.raw("material_request_item"),
+        w.stg_work_order,
+        w.stg_work_order_item,
+        w.stg_sales_order,
+        w.stg_sales_order_item,
+    )
+
+
 # Stored builds -------------------------------------------------------------------
 COUNT_COLUMNS = ["table_name", "row_count"]
 
@@ -503,6 +564,12 @@ def land_raw_extract(spark, source_dir):
     return pipeline.counts_frame(spark, pipeline.land_raw_extract(spark, source_dir, folder), COUNT_COLUMNS)
 
 
+def load_material_requests(spark, source_dir):
+    folder = run_folder(spark, "load_material_requests")
+    rows = pipeline.load_material_requests(spark, source_dir, folder)
+    return pipeline.counts_frame(spark, rows, ["layer", "entity", "row_count"])
+
+
 def build_staging_layer(spark, source_dir):
     folder = run_folder(spark, "build_staging_layer")
     settings = BuildSettings.from_session(spark)

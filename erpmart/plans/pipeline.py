@@ -19,11 +19,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from erpmart.operators import quality
+from erpmart.operators.staging import stg_material_request, stg_material_request_item
 from erpmart.plans.warehouse import Warehouse
 from erpmart.settings import BuildSettings
 from erpmart.sources.landing import land_tables, write_table
 from erpmart.sources.raw import conform_raw, read_raw
-from erpmart.sources.schemas import RAW_TABLES
+from erpmart.sources.schemas import RAW_TABLES, REQUEST_TABLES
 
 STAGING_TABLES = (
     "stg_customer",
@@ -62,6 +63,7 @@ STAGING_KEYS = {
 }
 
 STAR_TABLES = (
+    "dim_date",
     "dim_customer",
     "dim_item",
     "dim_item_attribute",
@@ -70,8 +72,6 @@ STAR_TABLES = (
     "fact_sales_invoice_line",
     "fact_stock_movement",
 )
-# dim_date is generated from the settings and also stored for BI tools.
-STAR_TABLES_STORED = ("dim_date",) + STAR_TABLES
 
 READINESS_TABLES = (
     "fact_material_shortage",
@@ -161,12 +161,10 @@ def build_star_schema(spark: SparkSession, warehouse_dir: str, settings: BuildSe
     """
     w = _staged_warehouse(spark, warehouse_dir, settings)
     counts = []
-    for table in STAR_TABLES_STORED:
+    for table in STAR_TABLES:
         path = layer_path(warehouse_dir, "mart", table)
-        rows = write_table(getattr(w, table), path)
+        counts.append((table, write_table(getattr(w, table), path)))
         w.__dict__[table] = spark.read.parquet(path)
-        if table != "dim_date":
-            counts.append((table, rows))
     return counts
 
 
@@ -181,6 +179,17 @@ def build_readiness_marts(spark: SparkSession, warehouse_dir: str, settings: Bui
     ]
 
 
+def load_material_requests(spark: SparkSession, source_dir: str, warehouse_dir: str) -> list[tuple[str, str, int]]:
+    """Land and stage material requests and their lines; ``(layer, table, rows)`` per written table."""
+    raw_dir = f"{warehouse_dir.rstrip('/')}/raw"
+    landed = land_tables(lambda table: read_raw(spark, source_dir, table), raw_dir, REQUEST_TABLES)
+    header, lines = (conform_raw(read_layer(spark, warehouse_dir, "raw", t), t) for t in REQUEST_TABLES)
+    staged = stg_material_request(header)
+    tables = {"stg_material_request": staged, "stg_material_request_item": stg_material_request_item(lines, staged)}
+    rows = [("raw", t, n) for t, n in landed]
+    return rows + [("staging", t, write_table(df, layer_path(warehouse_dir, "staging", t))) for t, df in tables.items()]
+
+
 def run_quality_checks(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Run the readiness checks on the stored facts, store the verdicts and return them."""
     facts = {t: read_layer(spark, warehouse_dir, "mart", t) for t in READINESS_TABLES}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from erpmart.sources.schemas import OPTIONAL_COLUMNS, RAW_SCHEMAS
+from erpmart.sources.schemas import RAW_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -32,8 +32,7 @@ def check_raw_schema(df: DataFrame, table: str) -> None:
     """Raise :class:`SchemaMismatch` when ``df`` cannot serve as raw ``table``."""
     declared = RAW_SCHEMAS[table]
     present = {f.name: f.dataType for f in df.schema.fields}
-    optional = OPTIONAL_COLUMNS.get(table, frozenset())
-    missing = [f.name for f in declared.fields if f.name not in present and f.name not in optional]
+    missing = [f.name for f in declared.fields if f.name not in present]
     if missing:
         raise SchemaMismatch(f"raw table {table!r} lacks declared columns {missing}")
     wrong = [
@@ -49,8 +48,8 @@ def conform_raw(df: DataFrame, table: str) -> DataFrame:
     """Apply the declared names and types of raw ``table``.
 
     Declared columns are cast to their declared type (a no-op when the source
-    already matches), optional columns missing from the source are added as
-    NULL, and extra columns pass through unchanged in their source position.
+    already matches) and extra columns pass through unchanged in their source
+    position.
     """
     check_raw_schema(df, table)
     declared = {f.name: f.dataType for f in RAW_SCHEMAS[table].fields}
@@ -61,10 +60,6 @@ def conform_raw(df: DataFrame, table: str) -> DataFrame:
             cols.append(F.col(field.name))
         else:
             cols.append(F.col(field.name).cast(target).alias(field.name))
-    present = {f.name for f in df.schema.fields}
-    for name, dtype in declared.items():
-        if name not in present:
-            cols.append(F.lit(None).cast(dtype).alias(name))
     return df.select(*cols)
 
 
@@ -77,6 +72,11 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return conform_raw(spark.read.parquet(raw_path(source_dir, table)), table)
 
 
+def quoted_table(name: str) -> str:
+    """``name`` as a quoted identifier of the ERP's MariaDB; a subquery in brackets stays as it is."""
+    return name if name.startswith(("`", "(")) else "`" + name.replace("`", "``") + "`"
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
@@ -99,7 +99,7 @@ def read_jdbc(
     posting month); executors fetch ``fetch_size`` rows per round trip.
     """
     props = {"fetchsize": str(fetch_size), **(properties or {})}
-    quoted = source_table if source_table.startswith(("`", '"', "(")) else f'"{source_table}"'
+    quoted = quoted_table(source_table)
     if predicates:
         df = spark.read.jdbc(url, quoted, predicates=list(predicates), properties=props)
     elif partition_column:

@@ -1,9 +1,8 @@
-"""Declared schemas of the twelve raw ERP tables.
+"""Declared schemas of the raw ERP tables.
 
 Each table lists the columns the staging layer reads, with their types.
 A source missing one of them is rejected before anything is written; extra
-source columns pass through untouched. Columns marked optional were added to
-the ERP late and are filled with NULL when a source predates them.
+source columns pass through untouched.
 """
 
 from __future__ import annotations
@@ -121,13 +120,15 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         + [T.StructField("items", T.ArrayType(PURCHASE_LINE_ENTRY, True), True)]
         + _fields(AUDIT)
     ),
+    "material_request": T.StructType(
+        _fields(f"name:s, docstatus:i, material_request_type:s, transaction_date:d, schedule_date:d, status:s, company:s, {AUDIT}")
+    ),
+    "material_request_item": T.StructType(
+        _fields("name:s, parent:s, idx:i, item_code:s, item_name:s, qty:m, ordered_qty:m, warehouse:s")
+    ),
 }
 
-# Columns that older sources lack; they are added as NULL instead of failing.
-OPTIONAL_COLUMNS: dict[str, frozenset[str]] = {
-    "sales_order": frozenset({"order_date"}),
-    "customer_master": frozenset({"is_internal_customer"}),
-    "warehouse": frozenset({"creation", "modified"}),
-}
+# Loaded by a job of their own, not by the nightly refresh.
+REQUEST_TABLES = ("material_request", "material_request_item")
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+RAW_TABLES: tuple[str, ...] = tuple(t for t in RAW_SCHEMAS if t not in REQUEST_TABLES)

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 from erpmart.operators.reference_sql import reference_sql
-from erpmart.sources.schemas import RAW_TABLES
+from erpmart.sources.schemas import RAW_SCHEMAS
 
 
 def data_dir(scale: str) -> str:
@@ -22,7 +22,7 @@ def data_dir(scale: str) -> str:
 def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in RAW_TABLES:
+    for table in RAW_SCHEMAS:
         path = Path(folder) / f"{table}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")

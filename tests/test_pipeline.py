@@ -23,7 +23,7 @@ def test_nightly_refresh_is_idempotent(spark, data_root, scratch):
     for table, rows in snapshot.items():
         assert _table_rows(spark, scratch, "mart", table) == rows
     layers = {layer for layer, _, _ in first}
-    assert layers == {"raw", "staging", "mart"} and len(first) == 12 + 15 + 12
+    assert layers == {"raw", "staging", "mart"} and len(first) == 12 + 15 + 13
     raw_counts = {t: n for layer, t, n in first if layer == "raw"}
     assert raw_counts["stock_ledger_entry"] == spark.read.parquet(f"{src}/stock_ledger_entry.parquet").count()
     checks = spark.read.parquet(f"{scratch}/quality/readiness_checks")
