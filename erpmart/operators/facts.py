@@ -3,13 +3,13 @@
 Lines are joined to their header and to the dimensions they reference.
 Dimension lookups are left joins that yield NULL for an unknown key. Only the
 two columns a lookup needs (business key and surrogate key) travel into the
-join; a dimension is broadcast when a row count shows it is small, otherwise
-Spark shuffles and adaptive execution splits skewed keys (one item may carry
-a large share of all ledger rows). Date keys are computed from the date
+join; Spark broadcasts a dimension whose size it finds small, and otherwise
+shuffles, where adaptive execution splits skewed keys (one item may carry a
+large share of all ledger rows). Date keys are computed from the date
 because ``dim_date`` holds exactly the calendar range.
 
 ``keyed=False`` skips the dense ``fact_key``, which needs a range shuffle of
-the whole fact; reports that never read it use the unkeyed form.
+all line ids and a join; reports that never read it use the unkeyed form.
 """
 
 from __future__ import annotations
@@ -19,26 +19,20 @@ from pyspark.sql import functions as F
 
 from erpmart.functions.dates import date_id, timestamp_lit
 from erpmart.operators.dimensions import calendar_date_id
-from erpmart.operators.keys import checked_broadcast, with_dense_key
+from erpmart.operators.keys import with_dense_key_by_id
 from erpmart.settings import BuildSettings
 
-# Largest dimension (in rows) that the fact builders broadcast; above it the
-# lookup is a shuffle join.
-BROADCAST_DIMENSION_ROWS = 2_000_000
-
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, key: str, alias: str | None = None) -> DataFrame:
     """Left-join ``dim.key`` onto ``fact`` where ``fact[fact_col] = dim[dim_col]``."""
     side = dim.select(F.col(dim_col).alias("__lk"), F.col(key).alias(alias or key))
-    side = checked_broadcast(side, BROADCAST_DIMENSION_ROWS)
     return fact.join(side, F.col(fact_col) == F.col("__lk"), "left").drop("__lk")
 
 
-def _finish(df: DataFrame, key_order: list[str], columns: list, settings: BuildSettings, keyed: bool) -> DataFrame:
+def _finish(df: DataFrame, ids: DataFrame, columns: list, settings: BuildSettings, keyed: bool) -> DataFrame:
+    """Select the fact's columns; ``ids`` has the fact's unique id, its first column, before any lookup."""
     out = df.select(*columns, timestamp_lit(settings.load_ts).alias("dw_load_date"))
-    if keyed:
-        return with_dense_key(out, "fact_key", key_order)
-    return out
+    return with_dense_key_by_id(out, ids, "fact_key", columns[0]) if keyed else out
 
 
 def fact_sales_order_line(
@@ -66,7 +60,7 @@ def fact_sales_order_line(
     lines = stg_sales_order_item.select(
         "item_id", "order_id", "item_code", "warehouse", "qty", "net_amount", "amount", "discount_percentage", "rate"
     )
-    df = lines.join(header, "order_id")
+    df = ids = lines.join(header, "order_id")
     df = lookup(df, dim_customer, "h_customer", "customer_id", "customer_key")
     df = lookup(df, dim_item, "item_code", "item_code", "item_key")
     df = lookup(df, dim_warehouse, "warehouse", "warehouse_id", "warehouse_key")
@@ -91,7 +85,7 @@ def fact_sales_order_line(
         F.round(c("qty") * c("rate"), 2).cast("decimal(28,2)").alias("gross_amount"),
         c("rate").alias("unit_price"),
     ]
-    return _finish(df, ["item_id"], columns, settings, keyed)
+    return _finish(df, ids, columns, settings, keyed)
 
 
 def fact_sales_invoice_line(
@@ -118,7 +112,7 @@ def fact_sales_invoice_line(
     lines = stg_sales_invoice_item.select(
         "item_id", "invoice_id", "item_code", "warehouse", "qty", "net_amount", "amount", "discount_percentage", "rate"
     )
-    df = lines.join(header, "invoice_id")
+    df = ids = lines.join(header, "invoice_id")
     df = lookup(df, dim_customer, "h_customer", "customer_id", "customer_key")
     df = lookup(df, dim_item, "item_code", "item_code", "item_key")
     df = lookup(df, dim_warehouse, "warehouse", "warehouse_id", "warehouse_key")
@@ -143,7 +137,7 @@ def fact_sales_invoice_line(
         c("rate").alias("unit_price"),
         F.when(c("h_is_return"), -c("net_amount")).otherwise(c("net_amount")).alias("signed_net_amount"),
     ]
-    return _finish(df, ["item_id"], columns, settings, keyed)
+    return _finish(df, ids, columns, settings, keyed)
 
 
 def movement_type(actual_qty):
@@ -184,4 +178,4 @@ def fact_stock_movement(
         "stock_value_difference",
         movement_type(c("actual_qty")).alias("movement_type"),
     ]
-    return _finish(df, ["entry_id"], columns, settings, keyed)
+    return _finish(df, stg_stock_ledger, columns, settings, keyed)

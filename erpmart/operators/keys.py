@@ -8,7 +8,8 @@ Dense keys
     per partition, so its size is bounded by the partition count and safe to
     broadcast) turns positions into global ranks. The ranged rows are
     checkpointed first so that sampled range bounds and row ids cannot change
-    between the size count and the numbering.
+    between the size count and the numbering. Facts have a unique line id: only
+    a table of ids is numbered and stored, and the keys are joined back by id.
 
 Latest row per key
     ``row_number() = 1`` over a window partitioned by the key. Spark plans it
@@ -74,6 +75,16 @@ def with_dense_key(
     return keyed.select(key, *cols) if first else keyed.select(*cols, key)
 
 
+def with_dense_key_by_id(df: DataFrame, ids: DataFrame, key: str, id_col: str) -> DataFrame:
+    """Add ``key``, the position of each row's unique ``id_col`` in binary order, as the first column.
+
+    ``ids`` holds the same ids as ``df`` in a column of that name; it is a frame
+    of its own so that numbering needs none of the work behind other columns.
+    """
+    numbered = with_dense_key(ids.select(id_col), key, [id_col])
+    return df.join(numbered, id_col).select(key, *df.columns)
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -82,15 +93,3 @@ def latest_per_key(
     """Keep the first row of each ``keys`` group under ``order_by`` (which should make it unique)."""
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to Spark.
-
-    The count runs once on the (small, usually already materialised) side;
-    above the bound the join stays a shuffle join that adaptive execution may
-    still convert at runtime from measured sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -7,6 +7,12 @@ Layout under a warehouse folder::
     mart/<table>       five dimensions, three transaction facts, five readiness facts
     quality/<table>    stored check results
 
+The nightly refresh builds all layers in a folder of its own, ``run=<n>``,
+inside the warehouse folder. A run counts as completed once its check results
+are stored, which is its last step; :func:`completed_run` names the newest such
+folder, so the tables of the last completed run stay readable whatever happens
+to a later one.
+
 Each stage reads the stored output of the previous one, so lineage is cut at
 every layer and a restarted run recomputes only what it rewrites. Every stage
 returns ``(table, row_count)`` pairs observed while writing.
@@ -25,6 +31,7 @@ from erpmart.settings import BuildSettings
 from erpmart.sources.landing import land_tables, write_table
 from erpmart.sources.raw import conform_raw, read_raw
 from erpmart.sources.schemas import RAW_TABLES, REQUEST_TABLES
+from erpmart.sources.versioned import committed
 
 STAGING_TABLES = (
     "stg_customer",
@@ -198,6 +205,13 @@ def run_quality_checks(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def completed_run(spark: SparkSession, warehouse_dir: str) -> str | None:
+    """Folder of the newest completed nightly run, which holds all layers; None before the first."""
+    checks = "/quality/readiness_checks"
+    runs = [x.removesuffix(checks) for x in committed(spark, f"{warehouse_dir.rstrip('/')}/run=[0-9]*{checks}")]
+    return max(runs, key=lambda run: int(run.rpartition("=")[2]), default=None)
+
+
 def nightly_warehouse_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -207,11 +221,14 @@ def nightly_warehouse_refresh(
 ) -> list[tuple[str, str, int]]:
     """Land, stage, build star and readiness marts, then check; ``(layer, table, rows)`` per written table.
 
-    Stages run in dependency order and an exception stops the later stages,
-    whose tables from the previous run stay in place. Every write replaces a
-    whole table and depends only on the inputs and settings, so a rerun or a
-    restart after a failure produces the same tables.
+    Stages run in dependency order and an exception stops the later ones; the
+    last completed run is untouched. Tables depend only on the inputs and
+    settings, so a rerun or a restart after a failure produces the same ones. A
+    failed run's folder is used again.
     """
+    earlier = completed_run(spark, warehouse_dir)
+    number = int(earlier.rpartition("=")[2]) + 1 if earlier else 1
+    warehouse_dir = f"{warehouse_dir.rstrip('/')}/run={number}"
     out = [("raw", t, n) for t, n in land_raw_extract(spark, source_dir, warehouse_dir, reader)]
     out += [("staging", t, n) for t, n in build_staging_layer(spark, warehouse_dir, settings)]
     out += [("mart", t, n) for t, n in build_star_schema(spark, warehouse_dir, settings)]

@@ -1,28 +1,28 @@
 """Versioned tables: each write adds a complete version, readers see the newest.
 
-A table root holds folders ``v=1``, ``v=2``, ... A new version becomes
-visible only when Spark commits its files, and readers keep using the
-previous version until then, so replacing a table is atomic for readers.
-Versions are listed from the files Spark would read; no data is scanned.
+A table root holds folders ``v=1``, ``v=2``, ... Spark ends a write with the
+file ``_SUCCESS``; only folders that hold it count as versions, so readers keep
+using the previous one until a new one is whole, and half-written files of a
+failed run are never read.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"/v=(\d+)/")
+
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` (a glob) whose write was completed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(status.getPath().getParent()) for status in found or ()]
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Committed versions under ``root``, ascending; empty when the table does not exist."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
-        return []
-    return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
+    return sorted(int(re.search(r"v=(\d+)$", folder)[1]) for folder in committed(spark, f"{root.rstrip('/')}/v=[0-9]*"))
 
 
 def version_path(root: str, version: int) -> str:
@@ -41,7 +41,8 @@ def write_next(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version of the table at ``root``; returns the version number."""
     found = versions(df.sparkSession, root)
     version = (found[-1] + 1) if found else 1
-    df.write.mode("errorifexists").parquet(version_path(root, version))
+    # A folder of that number can only be what a failed attempt left.
+    write_version(df, root, version)
     return version
 
 

@@ -1,16 +1,20 @@
 """Stored builds: schema checks, key enforcement, reruns and restarts."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import normalized
 from erpmart.plans import pipeline
 from erpmart.settings import BuildSettings
-from erpmart.sources.raw import SchemaMismatch, conform_raw, read_raw
+from erpmart.sources import versioned
+from erpmart.sources.raw import SchemaMismatch, conform_raw, quoted_table, read_raw
 
 
 def _table_rows(spark, folder, layer, table):
-    return normalized([tuple(r) for r in spark.read.parquet(f"{folder}/{layer}/{table}").collect()])
+    run = pipeline.completed_run(spark, folder)
+    return normalized([tuple(r) for r in spark.read.parquet(f"{run}/{layer}/{table}").collect()])
 
 
 def test_nightly_refresh_is_idempotent(spark, data_root, scratch):
@@ -26,8 +30,54 @@ def test_nightly_refresh_is_idempotent(spark, data_root, scratch):
     assert layers == {"raw", "staging", "mart"} and len(first) == 12 + 15 + 13
     raw_counts = {t: n for layer, t, n in first if layer == "raw"}
     assert raw_counts["stock_ledger_entry"] == spark.read.parquet(f"{src}/stock_ledger_entry.parquet").count()
-    checks = spark.read.parquet(f"{scratch}/quality/readiness_checks")
-    assert checks.count() == 16
+    assert len(_table_rows(spark, scratch, "quality", "readiness_checks")) == 16
+
+
+@pytest.mark.parametrize("stage", ["build_staging_layer", "build_readiness_marts", "run_quality_checks"])
+def test_failed_run_leaves_the_last_completed_one(spark, data_root, scratch, monkeypatch, stage):
+    src = str(data_root / "sf0.001")
+    settings = BuildSettings()
+    # Made-up earlier run of one table and its stored checks.
+    spark.range(3).write.parquet(f"{scratch}/run=1/mart/dim_item")
+    spark.range(1).write.parquet(f"{scratch}/run=1/quality/readiness_checks")
+
+    def fail(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(pipeline, stage, fail)
+        with pytest.raises(RuntimeError):
+            pipeline.nightly_warehouse_refresh(spark, src, scratch, settings)
+    assert pipeline.completed_run(spark, scratch).endswith("run=1")
+    assert len(_table_rows(spark, scratch, "mart", "dim_item")) == 3
+    if stage == "run_quality_checks":
+        pipeline.nightly_warehouse_refresh(spark, src, scratch, settings)
+        assert pipeline.completed_run(spark, scratch).endswith("run=2")
+
+
+def test_half_written_version_is_not_read(spark, scratch):
+    root = f"{scratch}/t"
+    assert versioned.read_current(spark, root) is None
+    assert versioned.write_next(spark.range(2), root) == 1
+    # Files of a write that never ended: no commit marker.
+    spark.range(9).write.parquet(f"{root}/v=2")
+    Path(f"{root}/v=2/_SUCCESS").unlink()
+    assert versioned.read_current(spark, root).count() == 2
+    assert versioned.write_next(spark.range(5), root) == 2
+    assert versioned.read_current(spark, root).count() == 5
+
+
+def test_jdbc_table_names_are_quoted_for_the_source():
+    assert quoted_table("tabSales Order") == "`tabSales Order`"
+    assert quoted_table("odd`name") == "`odd``name`"
+    assert quoted_table("(SELECT 1) t") == "(SELECT 1) t"
+
+
+@pytest.mark.parametrize("table, column", [("sales_order", "order_date"), ("customer_master", "is_internal_customer")])
+def test_late_columns_are_required_too(spark, data_root, table, column):
+    df = spark.read.parquet(str(data_root / "odd" / f"{table}.parquet")).drop(column)
+    with pytest.raises(SchemaMismatch):
+        conform_raw(df, table)
 
 
 def test_landing_rejects_missing_column_before_writing(spark, data_root, scratch):
