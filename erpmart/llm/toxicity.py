@@ -136,20 +136,46 @@ def fit_machine(
     present = np.zeros((found.num_rows, len(chosen)), np.float32)
     row = np.repeat(np.arange(found.num_rows), np.diff(lists.offsets.to_numpy()))
     present[row, np.searchsorted(chosen, lists.flatten().to_numpy().view(np.uint64))] = 1
-    return train(chosen, present, found.column("label").to_numpy().astype(np.float32), bias, factors, steps)
+    x, y = with_thinned_rows(present, found.column("label").to_numpy().astype(np.float32))
+    return train(chosen, x, y, bias, factors, steps)
+
+
+def with_thinned_rows(x: np.ndarray, y: np.ndarray, copies: int = 4, share: float = 0.25) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and ``copies`` of each that keep only a ``share`` of its terms.
+
+    Texts with the label mostly hold several telling terms. The copies teach
+    the machine what each is worth where it stands alone. A copy that lost all
+    terms says nothing about them and is left out.
+    """
+    random = np.random.default_rng(11)
+    rows, labels = [x], [y]
+    for _ in range(copies):
+        thin = x * (random.random(x.shape, np.float32) < share)
+        useful = thin.any(1) | ~x.any(1)
+        rows.append(thin[useful])
+        labels.append(y[useful])
+    return np.concatenate(rows), np.concatenate(labels)
+
+
+def distinct_rows(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different rows of 0/1 terms and labels, and the share of all rows that each stands for."""
+    packed = np.packbits(np.column_stack([x, y]).astype(bool), axis=1)
+    _, first, counts = np.unique(packed, axis=0, return_index=True, return_counts=True)
+    return x[first], y[first], (counts / len(x)).astype(np.float32)
 
 
 def train(terms: np.ndarray, x: np.ndarray, y: np.ndarray, bias: float, factors: int, steps: int, decay: float = 2e-4) -> FactorizationMachine:
-    """Minimise the logistic loss with Adam over the rows of ``x`` (one column for each term)."""
+    """Minimise the logistic loss with Adam over the rows of ``x`` (one 0/1 column for each term)."""
+    x, y, share = distinct_rows(x, y)
     size = x.shape[1]
     values = np.zeros((size, 1 + factors), np.float32)
     values[:, 1:] = np.random.default_rng(7).normal(0, 0.05, (size, factors))
     mean, square, bias_mean, bias_square = np.zeros_like(values), np.zeros_like(values), 0.0, 0.0
-    count = x.sum(0)
+    count = share @ x / share.min(initial=1)
     for step in range(1, steps + 1):
         sums = x @ values[:, 1:]
         logit = bias + x @ values[:, 0] + ((sums**2).sum(1) - x @ (values[:, 1:] ** 2).sum(1)) / 2
-        error = (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - y) / len(y)
+        error = (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - y) * share
         weight = x.T @ error
         gradient = np.empty_like(values)
         gradient[:, 0] = weight

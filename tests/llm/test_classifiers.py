@@ -92,6 +92,20 @@ def test_pair_of_harmless_words_is_learned():
     assert (logits > 0).tolist() == [False, False, True, False]
 
 
+def test_each_telling_term_counts_alone():
+    # Label 1 comes with all of six terms at once, label 0 with none.
+    x = np.repeat([[1.0] * 6, [0.0] * 6], [20, 180], axis=0).astype(np.float32)
+    rows, labels = toxicity.with_thinned_rows(x, x[:, 0])
+    machine = toxicity.train(np.arange(6, dtype=np.uint64), rows, labels, -2.2, factors=3, steps=400)
+    assert (machine.bias + machine.weights > 1).all() and machine.bias < -2
+
+
+def test_equal_rows_are_merged_with_their_share():
+    x = np.array([[1, 0], [1, 0], [1, 0], [0, 1]], np.float32)
+    rows, labels, share = toxicity.distinct_rows(x, np.array([1, 1, 0, 0], np.float32))
+    assert sorted(zip(rows.tolist(), labels, share, strict=True)) == [([0, 1], 0, 0.25), ([1, 0], 0, 0.25), ([1, 0], 1, 0.5)]
+
+
 def test_line_field_equals_enumeration_of_all_labelings():
     random = np.random.default_rng(1)
     field = quality.LineField(random.normal(size=3 * quality.FEATURES + 1), random.normal(size=(2, 2)))
