@@ -25,6 +25,9 @@ from erpmart.llm.texts import WORD_BYTES, Texts, expand_texts, fold, hash_sums,
 # Bytes of the word beginnings that count as terms beside the whole word.
 STEMS = (4, 5, 6, 7)
 
+# Distinct training rows that one step of the training looks at.
+PART_ROWS = 10_000
+
 
 def term_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each word (a row) and its beginnings (columns), and each text's range of words."""
@@ -165,17 +168,24 @@ def distinct_rows(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def train(terms: np.ndarray, x: np.ndarray, y: np.ndarray, bias: float, factors: int, steps: int, decay: float = 2e-4) -> FactorizationMachine:
-    """Minimise the logistic loss with Adam over the rows of ``x`` (one 0/1 column for each term)."""
+    """Minimise the logistic loss with Adam over the rows of ``x`` (one 0/1 column for each term).
+
+    Many rows are dealt into random parts of about ``PART_ROWS``, one for each step in turn.
+    """
     x, y, share = distinct_rows(x, y)
+    dealt = np.random.default_rng(5).permutation(len(x))
+    parts = [(x[rows], y[rows], share[rows] / share[rows].sum()) for rows in np.array_split(dealt, max(1, len(x) // PART_ROWS))]
     size = x.shape[1]
     values = np.zeros((size, 1 + factors), np.float32)
     values[:, 1:] = np.random.default_rng(7).normal(0, 0.05, (size, factors))
     mean, square, bias_mean, bias_square = np.zeros_like(values), np.zeros_like(values), 0.0, 0.0
     count = share @ x / share.min(initial=1)
     for step in range(1, steps + 1):
+        x, y, share = parts[step % len(parts)]
         sums = x @ values[:, 1:]
         logit = bias + x @ values[:, 0] + ((sums**2).sum(1) - x @ (values[:, 1:] ** 2).sum(1)) / 2
-        error = (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - y) * share
+        # In 32 bits like x, which would be converted as a whole otherwise.
+        error = ((1 / (1 + np.exp(-np.clip(logit, -50, 50))) - y) * share).astype(np.float32)
         weight = x.T @ error
         gradient = np.empty_like(values)
         gradient[:, 0] = weight
