@@ -32,8 +32,9 @@ REMEMBERED = 800_000
 
 _HIDDEN_BORDER = re.compile(r"\s ")
 _BORDER = re.compile(r"(?<=\S)(?= )")
-# Marks a text's first piece, which has no space before it.
-_FIRST = "\ue000"
+# A text's first piece, which has no space before it, is a tuple of one string;
+# any other is a string, without its space.
+Piece = str | tuple[str]
 
 
 def byte_characters() -> dict[str, int]:
@@ -76,8 +77,8 @@ class ByteTokenizer:
         for token, number in ids.items():
             tokens[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
         self.tokens = Spelled(tokens)
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.recent: dict[Piece, bytes] = {}
+        self.older: dict[Piece, bytes] = {}
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and each text's range; names of special tokens are ordinary text."""
@@ -87,7 +88,7 @@ class ByteTokenizer:
         bounds = np.append(0, np.cumsum([len(x) // 4 for x in parts]))
         return np.frombuffer(b"".join(parts), np.int32), bounds.astype(np.int64)
 
-    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+    def _encode_pieces(self, pieces: set[Piece]) -> dict[Piece, bytes]:
         """Ids of each piece, as the bytes of 32-bit integers."""
         if len(self.recent) > REMEMBERED:
             self.recent, self.older = {}, self.recent
@@ -100,23 +101,22 @@ class ByteTokenizer:
                 known[piece] = ids
         for start in range(0, len(missing), 1000):
             part = missing[start : start + 1000]
-            encoded = self.tokenizer.encode_batch_fast([x.removeprefix(_FIRST) if x[:1] == _FIRST else " " + x for x in part], add_special_tokens=False)
+            encoded = self.tokenizer.encode_batch_fast([" " + x if isinstance(x, str) else x[0] for x in part], add_special_tokens=False)
             for piece, found in zip(part, encoded, strict=True):
                 known[piece] = array("i", found.ids).tobytes()
         self.recent.update(known)
         return known
 
     @staticmethod
-    def _cut(text: str) -> list[str]:
+    def _cut(text: str) -> list[Piece]:
         """Pieces of the text: the first, marked as such, and the others without the space they begin with."""
         if not text:
             return []
         if _HIDDEN_BORDER.search(text) or text[0] == " ":
             first, *others = _BORDER.split(text)
-            return [_FIRST + first, *[piece[1:] for piece in others]]
-        pieces = text.split(" ")
-        pieces[0] = _FIRST + pieces[0]
-        return pieces
+            return [(first,), *[piece[1:] for piece in others]]
+        first, *others = text.split(" ")
+        return [(first,), *others]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the tokens stand for, incomplete characters included."""

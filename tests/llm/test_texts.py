@@ -82,6 +82,16 @@ def test_tokens_equal_the_reference_encoding(reference_encoding):
         assert tokenizer.decode(own) == text.encode()
 
 
+def test_private_characters_after_a_space_survive(reference_encoding):
+    # Made-up text with characters that icon fonts use.
+    texts = ["a \ue000b", "\ue000b", "b \ue000", "\ue000 \ue000\ue000  \ue000", "b", "a b"]
+    tokenizer = tokens.ByteTokenizer(tokens.default_vocabulary())
+    ids, bounds = tokenizer.encode(texts)
+    for text, a, b in zip(texts, bounds, bounds[1:], strict=False):
+        assert tokenizer.decode(ids[a:b]) == text.encode()
+        assert ids[a:b].tolist() == reference_encoding.encode_ordinary(text)
+
+
 def test_offsets_point_at_characters():
     tokenizer = tokens.ByteTokenizer(tokens.default_vocabulary())
     text = "a 漢字 😀 b"
