@@ -117,25 +117,33 @@ def style_nodes(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
 
     Returns ``host``, ``path``, ``pages`` and ``importance``: the entropy of
     the texts found there relative to its largest value, 1 when each page has
-    its own and 0 when all have the same.
+    its own and 0 when all have the same. Pages of a host with the same blocks
+    throughout count as one: a copy repeats its article too, so it is no sign
+    of a template.
     """
 
     def make_worker():
         def nodes(rows: pa.RecordBatch, texts: Texts) -> dict:
-            hosts, paths, contents = [], [], []
+            hosts, copies, paths, contents = [], [], [], []
             for host, html in zip(rows.column("host").to_pylist(), _html(rows), strict=True):
                 found: dict[str, int] = {}
                 for path, text in page_blocks(html):
                     found[path] = xxhash.xxh64_intdigest(text, found.get(path, 0))
                 hosts += [host] * len(found)
+                copies += [xxhash.xxh64_intdigest(repr(list(found.items())))] * len(found)
                 paths += found
                 contents += found.values()
-            return {"host": pa.array(hosts, pa.string()), "path": pa.array(paths, pa.string()), "content": np.array(contents, np.uint64).view(np.int64)}
+            return {
+                "host": pa.array(hosts, pa.string()),
+                "page": np.array(copies, np.uint64).view(np.int64),
+                "path": pa.array(paths, pa.string()),
+                "content": np.array(contents, np.uint64).view(np.int64),
+            }
 
         return nodes
 
     rows = pages.select(host_of(url_col).alias("host"), F.col(html_col).alias("html"))
-    seen = expand_texts(rows, "html", "host string, path string, content long", make_worker)
+    seen = expand_texts(rows, "html", "host string, page long, path string, content long", make_worker).distinct()
     kinds = seen.groupBy("host", "path", "content").agg(F.count("*").cast("double").alias("n"))
     nodes = kinds.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
     entropy = 1 - F.col("repeats") / (F.col("pages") * F.log("pages"))

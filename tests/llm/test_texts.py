@@ -55,6 +55,16 @@ def test_repeated_branch_of_a_site_is_cut(spark):
     assert (found[100].text, found[100].n_chars) == ("", 0) and len(found) == 14
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    # Made-up hosts: one holds a single article ten times, the other mostly copies of one page.
+    page = "<body><div class=x7>Same words everywhere</div><article><p>Story {0} of {0}</p></article></body>"
+    rows = [(i, f"http://a.example/{i}", page.format(0)) for i in range(10)]
+    rows += [(100 + i, f"http://b.example/{i}", page.format(max(0, i - 60))) for i in range(80)]
+    found = {r.page_id: r.text for r in main_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all("Story 0 of 0" in found[i] for i in range(10))
+    assert all(found[100 + i] == "Story {0} of {0}".format(max(0, i - 60)) for i in range(80))
+
+
 def test_stored_pages(spark, data_root):
     pages = spark.read.parquet(str(data_root / "odd" / "pages.parquet"))
     found = main_text.page_texts(pages)
