@@ -1,33 +1,40 @@
 """Maximum-entropy language model with hashed context features and word classes.
 
-The probability of a token is that of its class in its context times its share
-of the class. The class comes from a softmax over the summed weights of the
-context's features: the word before, the classes of the two words before, and
-a skip feature of the classes further back, all hashed into one weight table.
-Within a class a token's share follows from its smoothed count.
-
-Counts cover the whole training corpus. Frequent words, up to a fixed number,
-travel to every task with their counts and classes; all other words form one
-class, and their counts are joined to the texts that have them.
+The probability of a token is that of its class in its context times that of
+the token among the class in the same context. Both come from softmaxes over
+the summed weights of the context's features: the word before, the classes of
+the two words before, and a skip feature of the classes further back, all
+hashed into one weight table.
+A class with many words is a tree, so that no softmax is wider than the first.
+Without known features each softmax gives the shares of the smoothed counts.
+
+Counts and weights are learned from the whole training corpus. Frequent words,
+up to a fixed number, travel to every task with their counts and places in the
+tree. All other words form one class, whose leaves are groups of words by hash;
+within a group a word has its share of the counts, which are joined to the
+texts that have them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erpmart.llm.texts import WHITESPACE, Texts, expand_texts, fold, row_sums, sample_rows, span_hashes, stored
+from erpmart.llm.texts import WHITESPACE, Texts, expand_texts, fold, row_sums, slices, span_hashes, stored
 
 # The token that ends every text.
 END = np.int64(1)
 FEATURES = 4
-TABLE_BITS = 13
-# Tokens whose class scores are computed together.
-BATCH = 1 << 14
+TABLE_BITS = 16
+# Tokens whose probabilities are computed together, when scoring and when learning.
+BATCH = 1 << 13
+STEP = 512
+# Rows of the weight table whose updates travel together.
+BLOCK = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,6 +59,49 @@ def token_counts(training: DataFrame, text_col: str) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("n").alias("n"))
 
 
+@dataclass
+class WordTree:
+    """The way from each class to its words.
+
+    Row ``i`` of ``nodes`` and ``children`` has the steps of frequent token
+    ``i`` below its class; node 0, the choice of the class, stands for no step.
+    ``shares`` has the logarithm of each child's share of its node's smoothed
+    count. Tokens that are not frequent go through node ``rare`` and one of those
+    after it to one of ``groups``, which has the smoothed count of each group.
+    """
+
+    nodes: np.ndarray
+    children: np.ndarray
+    shares: np.ndarray
+    rare: int
+    groups: np.ndarray
+
+    @classmethod
+    def build(cls, classes: np.ndarray, order: np.ndarray, mass: np.ndarray, class_mass: np.ndarray, groups: np.ndarray) -> WordTree:
+        """Cut the tokens of each class, in the given order, into as many equal parts as there are classes, and these again."""
+        width = len(class_mass)
+        depth = 1
+        while width**depth < len(classes):
+            depth += 1
+        nodes, children = np.zeros((2, len(classes), depth), np.int32)
+        shares = [class_mass]
+        for own in range(width - 1):
+            members = order[classes[order] == own]
+            levels = next(d for d in range(depth + 1) if width**d >= len(members))
+            place = np.arange(len(members))
+            for level in range(levels):
+                part = place // width ** (levels - 1 - level)
+                nodes[members, level] = len(shares) + part // width
+                children[members, level] = part % width
+                shares += list(np.bincount(part, mass[members], -(-(part[-1] + 1) // width) * width).reshape(-1, width))
+        rare = len(shares)
+        below = np.append(groups, np.zeros(width**2 - len(groups))).reshape(width, width)
+        shares = np.array([*shares, below.sum(1), *below])
+        # A child without words has no share; nodes without any are never met.
+        with np.errstate(divide="ignore"):
+            return cls(nodes, children, np.log(shares / np.maximum(shares.sum(1, keepdims=True), 1)).astype(np.float32), rare, groups)
+
+
 @dataclass
 class ClassModel:
     """Frequent tokens (sorted) with counts and classes, and the weights of the context features.
@@ -65,6 +115,7 @@ class ClassModel:
     classes: np.ndarray
     mass: np.ndarray
     weights: np.ndarray
+    tree: WordTree | None = None
 
     def look_up(self, tokens: np.ndarray) -> np.ndarray:
         """Index of each token among the frequent ones, or their number for any other."""
@@ -75,7 +126,7 @@ class ClassModel:
         return np.where(self.tokens[place] == tokens, place, len(self.tokens))
 
     def features(self, index: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the weight table for each token's context, and each token's class."""
+        """Hashes of the features of each token's context, and each token's class."""
         classes = np.append(self.classes, len(self.mass) - 1)[index].astype(np.int64)
         # Nothing before a text: one more class and token.
         size = len(index)
@@ -90,31 +141,72 @@ class ClassModel:
         step = np.uint64(len(self.mass) + 1)
         context = np.stack([word, before[0] * step + before[1], before[1] * step + before[2], before[2] * step + before[3]])
         context = context * np.uint64(FEATURES) + np.arange(FEATURES, dtype=np.uint64)[:, None]
-        return ((context * _MIX) >> np.uint64(64 - TABLE_BITS)).astype(np.int64), classes
+        context *= _MIX
+        return context ^ (context >> np.uint64(32)), classes
 
-    def class_probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """Probability of every class for the contexts whose feature rows are the columns of ``rows``."""
-        scores = self.weights[rows[0]]
-        for row in rows[1:]:
+    def rows(self, features: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Rows of the weight table for the features (columns of ``features``) at each node."""
+        return (((features + nodes.astype(np.uint64)) * _MIX) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+    def probabilities(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Probability of every child of each node, from the rows of the weight table."""
+        scores = self.tree.shares[nodes]
+        for row in rows:
             scores += self.weights[row]
-        np.exp(scores - scores.max(1, keepdims=True), out=scores)
-        return scores / scores.sum(1, keepdims=True)
+        scores -= scores.max(1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(1, keepdims=True)
+        return scores
+
+    def class_probabilities(self, features: np.ndarray) -> np.ndarray:
+        """Probability of every class in the contexts whose features are the columns of ``features``."""
+        nodes = np.zeros(features.shape[1], np.int64)
+        return self.probabilities(self.rows(features, nodes), nodes)
+
+    def steps(self, tokens: np.ndarray, index: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All choices that lead to the tokens: the token's place, the node, and the child chosen there."""
+        places, nodes, children = [np.arange(len(tokens))], [np.zeros(len(tokens), np.int64)], [classes]
+        known = np.flatnonzero(index < len(self.tokens))
+        for level in range(self.tree.nodes.shape[1]):
+            known = known[self.tree.nodes[index[known], level] > 0]
+            places.append(known)
+            nodes.append(self.tree.nodes[index[known], level])
+            children.append(self.tree.children[index[known], level])
+        rare = np.flatnonzero(index == len(self.tokens))
+        first, second = np.divmod(tokens[rare] % len(self.tree.groups), len(self.mass))
+        places += [rare, rare]
+        nodes += [np.full(len(rare), self.tree.rare), self.tree.rare + 1 + first]
+        children += [first, second]
+        return np.concatenate(places), np.concatenate(nodes), np.concatenate(children)
 
     def learn(self, texts: Texts, rate: float) -> None:
         """One pass of gradient steps over the texts."""
         tokens, bounds = tokens_of(texts)
-        features, classes = self.features(self.look_up(tokens), bounds)
-        for start in range(0, len(tokens), 1024):
-            rows, target = features[:, start : start + 1024], classes[start : start + 1024]
-            error = self.class_probabilities(rows)
-            error[np.arange(len(target)), target] -= 1
-            for row in rows:
-                order = np.argsort(row, kind="stable")
-                used, first, n = np.unique(row[order], return_index=True, return_counts=True)
-                self.weights[used] -= rate * np.add.reduceat(error[order], first, axis=0) / np.sqrt(n)[:, None]
+        index = self.look_up(tokens)
+        features, classes = self.features(index, bounds)
+        for start in range(0, len(tokens), STEP):
+            part = slice(start, start + STEP)
+            places, nodes, children = self.steps(tokens[part], index[part], classes[part])
+            rows = self.rows(features[:, part][:, places], nodes)
+            error = self.probabilities(rows, nodes)
+            error[np.arange(len(children)), children] -= 1
+            order = np.argsort(rows, axis=None, kind="stable")
+            sorted_rows = rows.ravel()[order]
+            first = np.flatnonzero(np.append(True, sorted_rows[1:] != sorted_rows[:-1]))
+            n = np.diff(np.append(first, len(order)))
+            error *= rate
+            # Most rows occur once and need no sum.
+            once = first[n == 1]
+            self.weights[sorted_rows[once]] -= error[order[once] % len(nodes)]
+            more = np.repeat(n > 1, n)
+            n = n[n > 1]
+            if len(n):
+                used, starts = order[more] % len(nodes), np.cumsum(n) - n
+                sums = np.add.reduceat(error[used], starts, axis=0)
+                self.weights[sorted_rows[more][starts]] -= sums / np.sqrt(n, dtype=np.float32)[:, None]
 
     def score(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per text, log10 of the class probabilities divided by the class masses, and the frequent tokens' part.
+        """Per text, log10 of the leaves' probabilities divided by their smoothed counts, and the frequent tokens' part.
 
         Returns the first sum, the sum of log10(count + 1) over frequent
         tokens, each token's index, and each text's range of tokens.
@@ -122,39 +214,44 @@ class ClassModel:
         tokens, bounds = tokens_of(texts)
         index = self.look_up(tokens)
         features, classes = self.features(index, bounds)
-        chosen = np.empty(len(tokens))
-        for start in range(0, len(tokens), BATCH):
-            part = classes[start : start + BATCH]
-            chosen[start : start + BATCH] = self.class_probabilities(features[:, start : start + BATCH])[np.arange(len(part)), part]
-        context = np.log10(np.maximum(chosen, 1e-30)) - np.log10(self.mass)[classes]
         known = np.append(np.log10(self.counts + 1.0), 0.0)[index]
+        context = -known
+        rare = index == len(self.tokens)
+        context[rare] = -np.log10(self.tree.groups[tokens[rare] % len(self.tree.groups)])
+        for start in range(0, len(tokens), BATCH):
+            part = slice(start, start + BATCH)
+            places, nodes, children = self.steps(tokens[part], index[part], classes[part])
+            chosen = self.probabilities(self.rows(features[:, part][:, places], nodes), nodes)[np.arange(len(nodes)), children]
+            context[part] += np.bincount(places, np.log10(np.maximum(chosen, 1e-30)), len(tokens[part]))
         return row_sums(context, bounds), row_sums(known, bounds), index, bounds
 
 
-def neighbour_counts(sample: DataFrame, frequent: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """For each frequent token how often each of the ``marks`` stands within two places of it."""
-    shared = sample.sparkSession.sparkContext.broadcast((frequent, marks))
+def neighbour_counts(training: DataFrame, frequent: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """For each frequent token how often each of the ``marks`` stands within two places of it in a ``text``."""
+    shared = training.sparkSession.sparkContext.broadcast((frequent, marks))
 
-    def make_worker():
+    def count(batches):
         frequent, marks = shared.value
         mark_of = np.full(len(frequent) + 1, -1)
         mark_of[np.searchsorted(frequent, marks)] = np.arange(len(marks))
         finder = ClassModel(frequent, frequent, frequent, frequent, frequent)
-
-        def count(rows: pa.RecordBatch, texts: Texts) -> dict:
-            index = finder.look_up(tokens_of(texts)[0])
-            mark = mark_of[index]
-            pairs = []
-            for back in (1, 2):
-                for token, near in ((index[back:], mark[:-back]), (index[:-back], mark[back:])):
-                    both = (near >= 0) & (token < len(frequent))
-                    pairs.append(token[both] * len(marks) + near[both])
-            found, n = np.unique(np.concatenate(pairs), return_counts=True)
-            return {"pair": found, "n": n.astype(np.int64)}
-
-        return count
-
-    found = expand_texts(sample, "text", "pair long, n long", make_worker).groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        total = np.zeros(len(frequent) * len(marks), np.int64)
+        for batch in batches:
+            for _, texts in slices(batch, "text"):
+                index = finder.look_up(tokens_of(texts)[0])
+                mark = mark_of[index]
+                pairs = []
+                for back in (1, 2):
+                    for token, near in ((index[back:], mark[:-back]), (index[:-back], mark[back:])):
+                        both = (near >= 0) & (token < len(frequent))
+                        pairs.append(token[both] * len(marks) + near[both])
+                total += np.bincount(np.concatenate(pairs), minlength=len(total))
+        found = np.flatnonzero(total)
+        for start in range(0, len(found), 1 << 16):
+            part = found[start : start + (1 << 16)]
+            yield pa.RecordBatch.from_pydict({"pair": part, "n": total[part]})
+
+    found = training.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(len(frequent) * len(marks), np.float32)
     out[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     return out.reshape(len(frequent), len(marks))
@@ -182,18 +279,23 @@ def fit_class_model(
     frequent: int = 1 << 17,
     single: int = 24,
     classes: int = 64,
-    documents: int = 2400,
     shards: int = 6,
+    least_tokens: int = 500_000,
+    shard_tokens: int = 8_000_000,
     rounds: int = 4,
+    enough_tokens: int = 4_000_000,
 ) -> ClassModel:
     """Choose classes and learn the context weights.
 
     ``counts`` are those of the whole training corpus. The ``single`` most
-    frequent tokens are classes by themselves. Weights are learned on about
-    ``documents`` texts: in every round each shard starts from the common
-    weights and returns its update, and the mean of the updates is applied.
+    frequent tokens are classes by themselves. Weights are learned on all
+    texts: in every round each shard starts from the common weights and returns
+    its update, and the mean of the updates is applied.
+    There are ``shards``, more where these would exceed ``shard_tokens``, and
+    fewer where they would have less than ``least_tokens``: an update is as large
+    for a few texts as for many.
+    A small corpus is read up to ``rounds`` times, until ``enough_tokens`` were seen.
     """
-    spark = training.sparkSession
     top = counts.orderBy(F.desc("n"), "token").limit(frequent).toArrow()
     tokens, n = top.column("token").to_numpy(), top.column("n").to_numpy()
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -201,44 +303,69 @@ def fit_class_model(
     order = np.argsort(tokens)
     rank = np.argsort(np.argsort(-n, kind="stable"))[order]
     tokens, n = tokens[order], n[order]
-    sample = sample_rows(training, id_col, documents).select(F.col(text_col).alias("text"))
-    sample = stored(sample.repartition(shards), "language-model-sample")
+    parts = max(min(shards, 1 + int(totals[0] // least_tokens)), int(totals[0] // shard_tokens))
+    texts = stored(training.select(F.col(text_col).alias("text")).repartition(parts), "language-model-texts")
     weights = np.zeros((1 << TABLE_BITS, classes), np.float32)
     if not len(tokens):
         return ClassModel(tokens, n, tokens, np.append(np.ones(classes - 1), rare), weights)
     marks = tokens[np.sort(np.argsort(rank)[:classes])]
-    own = word_classes(neighbour_counts(sample, tokens, marks), classes - 1 - single) + single
+    neighbours = neighbour_counts(texts, tokens, marks)
+    own = word_classes(neighbours, classes - 1 - single) + single
     own = np.where(rank < single, rank, own)
     mass = np.bincount(own, n + 1.0, classes)
     mass[-1] = rare
-    model = ClassModel(tokens, n, own.astype(np.int16), np.maximum(mass, 1), weights)
-    # Start from the classes' overall shares.
-    model.weights += np.log(np.maximum(mass, 1) / mass.sum()).astype(np.float32) / FEATURES
-    for step in range(rounds):
-        model.weights += _mean_update(spark, sample, model, rate=0.1 / (1 + step))
+    # Like words stand side by side in the tree.
+    alike = np.zeros(len(tokens), np.int64)
+    for one in range(single, classes - 1):
+        members = np.flatnonzero(own == one)
+        if len(members) > classes:
+            alike[members] = word_classes(neighbours[members], classes)
+    # Every group has one more word, never seen, which must not outweigh the others.
+    groups = np.ones(int(np.clip(rare / 64, 1, classes**2)))
+    group = F.pmod("token", F.lit(len(groups)))
+    for row in counts.groupBy(group.alias("group")).agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        groups[row.group] += row.n
+    groups -= np.bincount(tokens % len(groups), n + 1.0, len(groups))
+    tree = WordTree.build(own, np.lexsort((rank, alike)), n + 1.0, np.maximum(mass, 1), groups)
+    model = ClassModel(tokens, n, own.astype(np.int16), np.maximum(mass, 1), weights, tree)
+    for step in range(max(1, min(rounds, -(-enough_tokens // int(totals[0]))))):
+        model.weights += _mean_update(texts, model, rate=0.1 / (1 + step))
     return model
 
 
-def _mean_update(spark, sample: DataFrame, model: ClassModel, rate: float) -> np.ndarray:
-    """Mean change of the weights after one pass over each part of the sample."""
-    shared = spark.sparkContext.broadcast(model)
+def _mean_update(training: DataFrame, model: ClassModel, rate: float) -> np.ndarray:
+    """Mean change of each row of the weights after one pass over each partition, among those that changed it."""
+    shared = training.sparkSession.sparkContext.broadcast(model)
+    width = model.weights.shape[1]
 
     def learn(batches):
         start = shared.value
-        own = ClassModel(start.tokens, start.counts, start.classes, start.mass, start.weights.copy())
-        seen = 0
+        own = replace(start, weights=start.weights.copy())
+        for batch in batches:
+            for _, texts in slices(batch, "text"):
+                own.learn(texts, rate)
+        own.weights -= start.weights
+        for block in range(0, len(own.weights), BLOCK):
+            update = own.weights[block : block + BLOCK]
+            if update.any():
+                yield pa.RecordBatch.from_pydict({"block": [block], "update": [update.tobytes()]})
+
+    def average(batches):
+        sums = {}
         for batch in batches:
-            texts = Texts.of(batch.column("text"))
-            own.learn(texts, rate)
-            seen += len(texts)
-        if seen:
-            yield pa.RecordBatch.from_pydict({"update": [(own.weights - start.weights).tobytes()]})
-
-    total, parts = np.zeros_like(model.weights), 0
-    for row in sample.mapInArrow(learn, "update binary").toLocalIterator():
-        total += np.frombuffer(row.update, np.float32).reshape(total.shape)
-        parts += 1
-    return total / max(1, parts)
+            for block, update in zip(batch.column("block").to_pylist(), batch.column("update"), strict=True):
+                update = np.frombuffer(update.as_buffer(), np.float32).reshape(-1, width)
+                total, parts = sums.setdefault(block, (np.zeros_like(update), np.zeros(len(update), np.float32)))
+                total += update
+                parts += update.any(1)
+        for block, (total, parts) in sums.items():
+            yield pa.RecordBatch.from_pydict({"block": [block], "update": [(total / np.maximum(parts, 1)[:, None]).tobytes()]})
+
+    schema = "block long, update binary"
+    out = np.zeros_like(model.weights)
+    for row in training.mapInArrow(learn, schema).repartition("block").mapInArrow(average, schema).toLocalIterator():
+        out[row.block : row.block + BLOCK] = np.frombuffer(row.update, np.float32).reshape(-1, width)
+    return out
 
 
 def score_texts(df: DataFrame, id_col: str, text_col: str, model: ClassModel, counts: DataFrame) -> DataFrame:

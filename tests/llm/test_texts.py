@@ -185,6 +185,18 @@ def test_next_token_probabilities_sum_to_one(spark):
     assert model.mass[-1] == rare
 
 
+def test_words_are_learned_from_the_context_in_every_text(spark):
+    # Made-up texts: each has two words of its own, equally frequent, one always after the other.
+    size = 4000
+    texts = spark.createDataFrame([(i, f"a{i} b{i} " * 4) for i in range(size)], "doc_id long, text string").repartition(4)
+    counts = language_model.token_counts(texts, "text")
+    model = language_model.fit_class_model(texts, counts, "doc_id", "text", rounds=2)
+    pairs = [(i, f"a{i} b{i}") for i in range(size)] + [(size + i, f"a{i} b{(i + 7) % size}") for i in range(size)]
+    ends = spark.createDataFrame(pairs, "doc_id long, text string")
+    found = {r.id: r.score for r in language_model.score_texts(ends, "doc_id", "text", model, counts).collect()}
+    assert sum(found[i] > found[size + i] for i in range(size)) > 0.95 * size
+
+
 def test_language_model_of_odd_rows(odd_rows, no_rows):
     found = language_model.document_scores(odd_rows.drop("row")).collect()
     assert len(found) == odd_rows.count() and all(r.score <= 0 for r in found)
