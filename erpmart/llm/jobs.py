@@ -1,7 +1,7 @@
 """The operators applied to whole stored tables: one ``(spark, source_dir) -> DataFrame`` function each.
 
 ``source_dir`` holds ``documents.parquet`` and, where a job needs them,
-``labels.parquet``, ``pages.parquet`` and ``benchmark.parquet``.
+``labels.parquet``, ``pages.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erpmart.llm.decontamination import contaminated_documents
 from erpmart.llm.exact_dedup import document_copies
+from erpmart.llm.hard_negatives import embedding_negatives
 from erpmart.llm.language_id import document_languages
 from erpmart.llm.language_model import document_scores
+from erpmart.llm.lexical_search import rank_documents
 from erpmart.llm.line_dedup import documents_without_common_lines
 from erpmart.llm.main_text import page_texts
 from erpmart.llm.near_copies import group_near_copies
 from erpmart.llm.quality import document_quality
+from erpmart.llm.shards import document_shards
 from erpmart.llm.tokens import default_vocabulary, round_trip_digests
 from erpmart.llm.toxicity import document_toxicity
 
@@ -72,3 +75,18 @@ def find_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
     return group_near_copies(table(spark, source_dir, "documents"), "doc_id", "text", shingle=3, distance=2)
+
+
+def search_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best by its terms."""
+    return rank_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def place_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shard of every document and its place there."""
+    return document_shards(table(spark, source_dir, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of other labels that are almost as close to an anchor as its positives."""
+    return embedding_negatives(table(spark, source_dir, "embeddings"))
