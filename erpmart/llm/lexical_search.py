@@ -71,7 +71,7 @@ def matched_terms(df: DataFrame, id_col: str, text_col: str, vocabulary: pa.Arra
         return count
 
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return map_texts(rows, "text", "n long, terms array<int>, counts array<long>", make_worker)
+    return map_texts(rows, "text", "n long, terms array<int>, counts array<long>", make_worker, keep=["id"])
 
 
 @dataclass
