@@ -55,7 +55,8 @@ def invoices() -> Column:
 
 def customers() -> Column:
     """Distinct customer keys, an unknown (NULL) customer counting as one more value."""
-    return F.count_distinct(F.coalesce(c("customer_key"), F.lit(-1).cast("long")))
+    unknown = F.max(F.when(c("customer_key").isNull(), 1))
+    return F.count_distinct("customer_key") + F.coalesce(unknown, F.lit(0))
 
 
 def active_customers() -> Column:
@@ -105,10 +106,19 @@ def avg_unit_price() -> Column:
 
 
 # Stock measures --------------------------------------------------------------
+# Above any decimal(18,6), so that dates decide before values do.
+_DATE_STEP = 10**13
+
+
 def _on_last_date(value: str) -> Column:
-    """Largest ``value`` among the rows on the group's last (largest non-NULL) ``date_id``."""
-    latest = F.max(F.when(c("date_id").isNotNull(), F.struct(c("date_id").alias("d"), c(value).alias("v"))))
-    return latest.getField("v")
+    """Largest ``value`` among the rows on the group's last (largest non-NULL) ``date_id``.
+
+    Date and value are ordered as one decimal number. A struct would do too,
+    but Spark can't keep one in a hash aggregate and would sort the rows first.
+    """
+    lowest = F.lit(-_DATE_STEP // 10)
+    order = c("date_id").cast("decimal(8,0)") * F.lit(_DATE_STEP).cast("decimal(14,0)") + F.coalesce(value, lowest)
+    return F.max_by(value, order)
 
 
 def current_stock_qty() -> Column:

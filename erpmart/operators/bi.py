@@ -63,7 +63,11 @@ def slice_measures(
 def _drilldown(df: DataFrame, levels: Sequence[str], names: Sequence[str], aggs: list) -> DataFrame:
     """``rollup(levels)`` labelled with ``level``: ``names[0]`` for the total, else the deepest column in use."""
     depth = len(levels)
-    rolled = df.rollup(*levels).agg(*aggs, F.grouping_id(*levels).alias("__gid"))
+    # A row without values, so that an empty fact has a total too. Groups that hold nothing else go.
+    blank = df.sparkSession.range(1).select(F.lit(False).alias("__real"))
+    padded = df.withColumn("__real", F.lit(True)).unionByName(blank, allowMissingColumns=True)
+    rolled = padded.rollup(*levels).agg(*aggs, F.grouping_id(*levels).alias("__gid"), F.bool_or("__real").alias("__real"))
+    rolled = rolled.where(c("__real") | (c("__gid") == 2**depth - 1)).drop("__real")
     level = F.lit(names[0])
     for i in range(1, depth + 1):
         # With the first i columns in use, the rolled-up ones set the low depth - i bits.
@@ -243,19 +247,11 @@ def territory_scoped_view(
     return out.drop(*[h for h in hidden if h in out.columns])
 
 
-def invoices_by_month_territory(invoice_lines: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Dashboard summary: revenue, non-return quantity and invoices per month and header territory."""
-    df = invoice_lines.join(_calendar(dim_date, "year", "month"), "invoice_date_id")
-    return df.groupBy("year", "month", "territory").agg(
-        M.revenue_net().alias("revenue_net"), M.qty_sold().alias("qty_sold"), M.invoices().alias("invoices")
-    )
-
-
-def movements_by_group_warehouse(movements: DataFrame, dim_item: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
-    """Dashboard summary: inbound, outbound and value change per item group and warehouse name."""
+def movements_by_group_warehouse(movements: DataFrame, dim_item: DataFrame, dim_warehouse: DataFrame, *by: str) -> DataFrame:
+    """Inbound, outbound and value change per item group and warehouse name, and per the movements' own columns ``by``."""
     df = _lookup(movements, dim_item, "item_key", "item_group")
     df = _lookup(df, dim_warehouse, "warehouse_key", "warehouse_name")
-    return df.groupBy("item_group", "warehouse_name").agg(
+    return df.groupBy(*by, "item_group", "warehouse_name").agg(
         M.inbound_qty().alias("inbound_qty"),
         M.outbound_qty().alias("outbound_qty"),
         M.inventory_value_change().alias("inventory_value_change"),
@@ -274,7 +270,7 @@ def approx_monthly_active_customers(invoice_lines: DataFrame, dim_date: DataFram
     ledger grows; the sketch per month could equally be stored per day and
     unioned later.
     """
-    customer = F.coalesce(c("customer_key"), F.lit(-1).cast("long"))
+    customer = F.coalesce(c("customer_key").cast("string"), F.lit("\0"))
     df = invoice_lines.join(_calendar(dim_date, "year", "month"), "invoice_date_id")
     return df.groupBy("year", "month").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(customer, HLL_LG_CONFIG_K)).cast("double").alias("active_customers_est")

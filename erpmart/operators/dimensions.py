@@ -4,6 +4,9 @@ Each dimension carries its business key and a dense 1-based surrogate key in
 binary order of that business key. Keys hold within one build; a rebuild
 renumbers them. ``dim_date`` is generated from the calendar range in the
 settings, so its size is known without scanning any data.
+
+Reports that show no surrogate keys can do without numbering: with
+``numbered=False`` the business key serves as the key, which sorts the same.
 """
 
 from __future__ import annotations
@@ -60,18 +63,20 @@ def calendar_date_id(col, settings: BuildSettings):
     return F.when(inside, date_id(col))
 
 
-def dim_customer(stg_customer: DataFrame, settings: BuildSettings) -> DataFrame:
+def _keyed(staged: DataFrame, key: str, business_key: str, settings: BuildSettings, numbered: bool) -> DataFrame:
+    base = staged.drop(*AUDIT)
+    keyed = with_dense_key(base, key, [business_key]) if numbered else base.select(F.col(business_key).alias(key), "*")
+    return keyed.withColumn("dw_load_date", timestamp_lit(settings.load_ts))
+
+
+def dim_customer(stg_customer: DataFrame, settings: BuildSettings, *, numbered: bool = True) -> DataFrame:
     """Staged customers numbered by ``customer_id``."""
-    base = stg_customer.drop(*AUDIT)
-    return with_dense_key(base, "customer_key", ["customer_id"]).withColumn(
-        "dw_load_date", timestamp_lit(settings.load_ts)
-    )
+    return _keyed(stg_customer, "customer_key", "customer_id", settings, numbered)
 
 
-def dim_item(stg_item: DataFrame, settings: BuildSettings) -> DataFrame:
+def dim_item(stg_item: DataFrame, settings: BuildSettings, *, numbered: bool = True) -> DataFrame:
     """All staged items numbered by ``item_id``."""
-    base = stg_item.drop(*AUDIT)
-    return with_dense_key(base, "item_key", ["item_id"]).withColumn("dw_load_date", timestamp_lit(settings.load_ts))
+    return _keyed(stg_item, "item_key", "item_id", settings, numbered)
 
 
 def dim_item_attribute(stg_item_variant_attribute: DataFrame, settings: BuildSettings) -> DataFrame:
@@ -82,9 +87,6 @@ def dim_item_attribute(stg_item_variant_attribute: DataFrame, settings: BuildSet
     )
 
 
-def dim_warehouse(stg_warehouse: DataFrame, settings: BuildSettings) -> DataFrame:
+def dim_warehouse(stg_warehouse: DataFrame, settings: BuildSettings, *, numbered: bool = True) -> DataFrame:
     """Leaf warehouses numbered by ``warehouse_id``."""
-    base = stg_warehouse.drop(*AUDIT)
-    return with_dense_key(base, "warehouse_key", ["warehouse_id"]).withColumn(
-        "dw_load_date", timestamp_lit(settings.load_ts)
-    )
+    return _keyed(stg_warehouse, "warehouse_key", "warehouse_id", settings, numbered)

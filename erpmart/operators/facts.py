@@ -9,11 +9,14 @@ large share of all ledger rows). Date keys are computed from the date
 because ``dim_date`` holds exactly the calendar range.
 
 ``keyed=False`` skips the dense ``fact_key``, which needs a range shuffle of
-all line ids and a join; reports that never read it use the unkeyed form.
+all line ids and a join; reports that never read it use the unkeyed form. A
+dimension given as ``None`` is not looked up, and its key column is left out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +26,20 @@ from erpmart.operators.keys import with_dense_key_by_id
 from erpmart.settings import BuildSettings
 
 
-def lookup(fact: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, key: str, alias: str | None = None) -> DataFrame:
-    """Left-join ``dim.key`` onto ``fact`` where ``fact[fact_col] = dim[dim_col]``."""
+def lookup(fact: DataFrame, dim: DataFrame | None, fact_col: str, dim_col: str, key: str, alias: str | None = None) -> DataFrame:
+    """Left-join ``dim.key`` onto ``fact`` where ``fact[fact_col] = dim[dim_col]``; no ``dim``, no column."""
+    if dim is None:
+        return fact
     side = dim.select(F.col(dim_col).alias("__lk"), F.col(key).alias(alias or key))
     return fact.join(side, F.col(fact_col) == F.col("__lk"), "left").drop("__lk")
 
 
+DIMENSION_KEYS = ("customer_key", "item_key", "warehouse_key")
+
+
 def _finish(df: DataFrame, ids: DataFrame, columns: list, settings: BuildSettings, keyed: bool) -> DataFrame:
-    """Select the fact's columns; ``ids`` has the fact's unique id, its first column, before any lookup."""
+    """Select the fact's columns; ``ids`` has the fact's id, its first column, before any lookup."""
+    columns = [col for col in columns if not isinstance(col, str) or col not in DIMENSION_KEYS or col in df.columns]
     out = df.select(*columns, timestamp_lit(settings.load_ts).alias("dw_load_date"))
     return with_dense_key_by_id(out, ids, "fact_key", columns[0]) if keyed else out
 
@@ -38,9 +47,9 @@ def _finish(df: DataFrame, ids: DataFrame, columns: list, settings: BuildSetting
 def fact_sales_order_line(
     stg_sales_order_item: DataFrame,
     stg_sales_order: DataFrame,
-    dim_customer: DataFrame,
-    dim_item: DataFrame,
-    dim_warehouse: DataFrame,
+    dim_customer: DataFrame | None,
+    dim_item: DataFrame | None,
+    dim_warehouse: DataFrame | None,
     settings: BuildSettings,
     *,
     keyed: bool = True,
@@ -91,9 +100,9 @@ def fact_sales_order_line(
 def fact_sales_invoice_line(
     stg_sales_invoice_item: DataFrame,
     stg_sales_invoice: DataFrame,
-    dim_customer: DataFrame,
-    dim_item: DataFrame,
-    dim_warehouse: DataFrame,
+    dim_customer: DataFrame | None,
+    dim_item: DataFrame | None,
+    dim_warehouse: DataFrame | None,
     settings: BuildSettings,
     *,
     keyed: bool = True,
@@ -145,18 +154,41 @@ def movement_type(actual_qty):
     return F.when(actual_qty > 0, "IN").when(actual_qty < 0, "OUT").otherwise("ZERO")
 
 
+# What each column of the movement fact is made of, where it is not the ledger column of that name.
+MOVEMENT_SOURCES = {
+    "item_key": "item_code",
+    "warehouse_key": "warehouse",
+    "date_id": "posting_date",
+    "transaction_date": "posting_date",
+    "movement_type": "actual_qty",
+}
+
+
+def movement_sources(columns: Sequence[str]) -> list[str]:
+    """Ledger columns that the movement fact's ``columns`` need, besides the entry id."""
+    return sorted({MOVEMENT_SOURCES.get(col, col) for col in columns} - {"entry_id"})
+
+
 def fact_stock_movement(
     stg_stock_ledger: DataFrame,
-    dim_item: DataFrame,
-    dim_warehouse: DataFrame,
+    dim_item: DataFrame | None,
+    dim_warehouse: DataFrame | None,
     settings: BuildSettings,
     *,
     keyed: bool = True,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per kept ledger entry with item, warehouse and date keys and a direction."""
+    """One row per kept ledger entry with item, warehouse and date keys and a direction.
+
+    ``only`` names the columns wanted; the ledger then needs no others than
+    :func:`movement_sources` gives.
+    """
     c = F.col
     df = lookup(stg_stock_ledger, dim_item, "item_code", "item_code", "item_key")
     df = lookup(df, dim_warehouse, "warehouse", "warehouse_id", "warehouse_key")
+    if only is not None:
+        made = {"date_id": calendar_date_id(c("posting_date"), settings), "transaction_date": c("posting_date"), "movement_type": movement_type(c("actual_qty"))}
+        return df.select(*[made.get(col, c(col)).alias(col) for col in only])
     columns = [
         "entry_id",
         "item_key",

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erpmart.operators.keys import latest_per_key
+from erpmart.operators.keys import ROW, in_global_order, latest_per_key, with_previous
 from erpmart.session import materialize
 
 c = F.col
@@ -52,13 +52,18 @@ def stock_ageing_by_warehouse(stg_stock_ledger: DataFrame, as_of: dt.date = dt.d
 
 
 def stock_ledger_continuity(stg_stock_ledger: DataFrame) -> DataFrame:
-    """Per pair, where the balance is not the balance before plus the movement."""
+    """Per pair, where the balance is not the balance before plus the movement.
+
+    The whole ledger is sorted over all tasks and every entry compared with the
+    one before, so a pair with much of the ledger is shared out like any other.
+    """
     dated = stg_stock_ledger.where(c("item_code").isNotNull() & c("warehouse").isNotNull() & c("posting_date").isNotNull())
-    order = Window.partitionBy(*PAIR).orderBy("posting_date", c("posting_time").asc_nulls_first(), "creation", "entry_id")
-    before = F.lag("qty_after_transaction").over(order)
-    gaps = dated.select(
-        *PAIR, "entry_id", F.row_number().over(order).alias("place"), (c("qty_after_transaction") - c("actual_qty") - before).alias("gap")
-    )
+    entries = dated.select(*PAIR, "posting_date", "posting_time", "creation", "entry_id", "actual_qty", "qty_after_transaction")
+    ordered = in_global_order(entries, [*PAIR, "posting_date", c("posting_time").asc_nulls_first(), "creation", "entry_id"])
+    compared = with_previous(ordered, "before", F.struct(*PAIR, c("qty_after_transaction").alias("balance")))
+    same_pair = (c("before.item_code") == c("item_code")) & (c("before.warehouse") == c("warehouse"))
+    gap = F.when(same_pair, c("qty_after_transaction") - c("actual_qty") - c("before.balance"))
+    gaps = compared.select(*PAIR, "entry_id", c(ROW).alias("place"), gap.alias("gap"))
     broken = c("gap") != 0
     return gaps.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("entries"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 c = F.col
@@ -54,80 +54,87 @@ def staging_nonempty(stg_sales_invoice: DataFrame, stg_sales_order: DataFrame) -
     return _union(frames)
 
 
-def distinct_count(df: DataFrame, column: str) -> DataFrame:
-    """One-row frame ``n``: distinct non-NULL values of ``column`` (exact, aggregated before the shuffle)."""
-    return df.where(c(column).isNotNull()).select(column).distinct().agg(F.count(F.lit(1)).alias("n"))
+def _listed(spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence[str]]) -> DataFrame:
+    """A small table of texts, one row for each check, so that a check without findings has a row too."""
+    structs = [F.struct(*[F.lit(v).alias(name) for name, v in zip(columns, row, strict=True)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def key_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct non-NULL values of several columns, as ``key_column`` and ``value``, from one pass over ``df``."""
+    pairs = [F.struct(F.lit(name).alias("key_column"), c(name).cast("string").alias("value")) for name in columns]
+    return df.select(F.inline(F.array(*pairs))).where("value IS NOT NULL").distinct()
 
 
 def fk_cardinality(
     fact_sales_invoice_line: DataFrame, dim_customer: DataFrame, dim_item: DataFrame, dim_warehouse: DataFrame
 ) -> DataFrame:
     """Distinct keys used by invoice lines against dimension sizes (counts only; orphans can pass)."""
-    frames = []
-    for label, key, dim in (
-        ("Customer", "customer_key", dim_customer),
-        ("Item", "item_key", dim_item),
-        ("Warehouse", "warehouse_key", dim_warehouse),
-    ):
-        fk = distinct_count(fact_sales_invoice_line, key)
-        frames.append(
-            fk.crossJoin(row_count(dim)).select(
-                F.lit(f"Fact_Sales_Invoice - {label} FK Integrity").alias("check_name"),
-                c("n").alias("fk_count"),
-                c("row_count").alias("dim_count"),
-                F.when(c("n") <= c("row_count"), PASS).otherwise(FAIL).alias("status"),
+    dims = {"customer_key": ("Customer", dim_customer), "item_key": ("Item", dim_item), "warehouse_key": ("Warehouse", dim_warehouse)}
+    used = key_values(fact_sales_invoice_line, list(dims)).groupBy("key_column").agg(F.count(F.lit(1)).alias("n"))
+    sizes = _union(
+        [
+            row_count(dim).select(
+                F.lit(key).alias("key_column"), F.lit(f"Fact_Sales_Invoice - {label} FK Integrity").alias("check_name"), "row_count"
             )
-        )
-    return _union(frames)
-
-
-def orphan_count(fact: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """One-row frame ``orphan_count``: distinct non-NULL ``fact.key`` values missing from ``dim.dim_key``."""
-    used = fact.where(c(key).isNotNull()).select(c(key).alias("__k")).distinct()
-    known = dim.select(c(dim_key).alias("__k"))
-    return used.join(known, "__k", "left_anti").agg(F.count(F.lit(1)).alias("orphan_count"))
+            for key, (label, dim) in dims.items()
+        ]
+    )
+    keys = F.coalesce("n", F.lit(0))
+    return sizes.join(used, "key_column", "left").select(
+        "check_name",
+        keys.alias("fk_count"),
+        c("row_count").alias("dim_count"),
+        F.when(keys <= c("row_count"), PASS).otherwise(FAIL).alias("status"),
+    )
 
 
 def orphan_keys(checks: Sequence[tuple[str, str, DataFrame, DataFrame, str]]) -> DataFrame:
-    """One row per ``(fact_table, key_column, fact, dim, dim_key)`` check."""
-    frames = [
-        orphan_count(fact, key, dim, dim_key).select(
-            F.lit(table).alias("fact_table"), F.lit(key).alias("key_column"), "orphan_count"
-        )
-        for table, key, fact, dim, dim_key in checks
-    ]
-    return _union(frames)
-
+    """Distinct non-NULL fact keys that no dimension row has, one row per ``(fact_table, key_column, fact, dim, dim_key)``.
 
-def key_check(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One-row frame ``null_keys, duplicate_keys`` for the declared key ``keys`` of ``df``."""
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | c(k).isNull()
-    flagged = df.select(*keys, any_null.alias("__null"))
-    nulls = flagged.agg(F.count_if(c("__null")).cast("long").alias("null_keys"))
-    groups = (
-        flagged.where(~c("__null"))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .agg(F.coalesce(F.sum(c("__n") - 1), F.lit(0)).cast("long").alias("duplicate_keys"))
-    )
-    return nulls.crossJoin(groups)
+    Each fact is read once for all its keys. Key columns of one name refer to
+    the same dimension in every fact.
+    """
+    facts, known = {}, {}
+    for table, key, fact, dim, dim_key in checks:
+        facts.setdefault(table, (fact, []))[1].append(key)
+        known[key] = dim.select(F.lit(key).alias("key_column"), c(dim_key).cast("string").alias("value"))
+    used = _union([key_values(fact, keys).withColumn("fact_table", F.lit(table)) for table, (fact, keys) in facts.items()])
+    orphans = used.join(_union(list(known.values())), ["key_column", "value"], "left_anti")
+    counts = orphans.groupBy("fact_table", "key_column").agg(F.count(F.lit(1)).alias("n"))
+    names = ["fact_table", "key_column"]
+    listed = _listed(used.sparkSession, names, [check[:2] for check in checks])
+    return listed.join(counts, names, "left").select(*names, F.coalesce("n", F.lit(0)).alias("orphan_count"))
 
 
 def key_uniqueness(checks: Sequence[tuple[str, Sequence[str], DataFrame]]) -> DataFrame:
-    """Duplicate and NULL counts of declared keys, one row per ``(table_name, keys, frame)``."""
-    frames = [
-        key_check(df, keys).select(
-            F.lit(table).alias("table_name"),
-            F.lit(",".join(keys)).alias("key_columns"),
-            "null_keys",
-            "duplicate_keys",
-            F.when((c("null_keys") == 0) & (c("duplicate_keys") == 0), PASS).otherwise(FAIL).alias("status"),
-        )
-        for table, keys, df in checks
-    ]
-    return _union(frames)
+    """Duplicate and NULL counts of declared keys, one row per ``(table_name, keys, frame)``.
+
+    Each table is read once for all its keys.
+    """
+    tables: dict[str, tuple[DataFrame, list]] = {}
+    for table, keys, df in checks:
+        tables.setdefault(table, (df, []))[1].append(keys)
+    names = ["table_name", "key_columns"]
+
+    def groups(table: str, df: DataFrame, declared: list) -> DataFrame:
+        values = [
+            F.struct(F.lit(",".join(keys)).alias("key_columns"), F.array(*[c(k).cast("string") for k in keys]).alias("key"))
+            for keys in declared
+        ]
+        rows = df.select(F.lit(table).alias("table_name"), F.inline(F.array(*values)))
+        return rows.groupBy(*names, "key").agg(F.count(F.lit(1)).alias("n"))
+
+    incomplete = F.exists("key", lambda k: k.isNull())
+    counts = _union([groups(table, *found) for table, found in tables.items()]).groupBy(*names).agg(
+        F.sum(F.when(incomplete, c("n")).otherwise(0)).alias("nulls"), F.sum(F.when(incomplete, 0).otherwise(c("n") - 1)).alias("repeats")
+    )
+    spark = counts.sparkSession
+    listed = _listed(spark, names, [(table, ",".join(keys)) for table, keys, _ in checks])
+    out = listed.join(counts, names, "left").select(
+        *names, F.coalesce("nulls", F.lit(0)).alias("null_keys"), F.coalesce("repeats", F.lit(0)).alias("duplicate_keys")
+    )
+    return out.withColumn("status", F.when((c("null_keys") == 0) & (c("duplicate_keys") == 0), PASS).otherwise(FAIL))
 
 
 def load_freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -145,20 +152,26 @@ def label_lookup(df: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, lab
     return df.join(side, c(fact_key) == c("__lk"), "left").drop("__lk")
 
 
+def first_facts(lines: DataFrame, id_col: str, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest ids and the ``fact_key`` they have in the mart.
+
+    Fact keys follow the line ids, so the rest of the fact needs no numbers.
+    """
+    order = F.coalesce(id_col, F.lit(""))
+    first = lines.orderBy(order).limit(n)
+    return first.select(F.row_number().over(Window.orderBy(order)).cast("long").alias("fact_key"), "*")
+
+
 def sample_invoice_facts(
-    fact_sales_invoice_line: DataFrame,
+    invoice_lines: DataFrame,
     dim_customer: DataFrame,
     dim_item: DataFrame,
     dim_warehouse: DataFrame,
     dim_date: DataFrame,
     n: int = 10,
 ) -> DataFrame:
-    """The ``n`` invoice lines with the smallest ``fact_key``, labelled from the dimensions.
-
-    Fact keys are dense from 1, so the sample is a range filter on the key
-    instead of a sort of the whole fact.
-    """
-    df = fact_sales_invoice_line.where(c("fact_key") <= n)
+    """The ``n`` invoice lines with the smallest ``fact_key``, labelled from the dimensions."""
+    df = first_facts(invoice_lines, "item_id", n)
     df = label_lookup(df, dim_customer, "customer_key", "customer_key", "customer_name", "customer_name")
     df = label_lookup(df, dim_item, "item_key", "item_key", "item_name", "item_name")
     df = label_lookup(df, dim_warehouse, "warehouse_key", "warehouse_key", "warehouse_name", "warehouse_name")
@@ -169,10 +182,10 @@ def sample_invoice_facts(
 
 
 def sample_stock_facts(
-    fact_stock_movement: DataFrame, dim_item: DataFrame, dim_warehouse: DataFrame, dim_date: DataFrame, n: int = 10
+    movements: DataFrame, dim_item: DataFrame, dim_warehouse: DataFrame, dim_date: DataFrame, n: int = 10
 ) -> DataFrame:
     """The ``n`` stock movements with the smallest ``fact_key``, labelled."""
-    df = fact_stock_movement.where(c("fact_key") <= n)
+    df = first_facts(movements, "entry_id", n)
     df = label_lookup(df, dim_item, "item_key", "item_key", "item_name", "item_name")
     df = label_lookup(df, dim_warehouse, "warehouse_key", "warehouse_key", "warehouse_name", "warehouse_name")
     df = label_lookup(df, dim_date, "date_id", "date_id", "full_date", "full_date")

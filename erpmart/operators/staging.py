@@ -9,6 +9,8 @@ rows and never drags header columns along. Lists embedded in a document
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -204,16 +206,17 @@ LEDGER_COLUMNS = (
 )
 
 
-def stg_stock_ledger(stock_ledger_entry: DataFrame) -> DataFrame:
-    """Kept ledger entries, one row per entry id.
+def stg_stock_ledger(stock_ledger_entry: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
+    """Kept ledger entries, one row per entry id, with ``entry_id`` and ``columns``.
 
     Cancelled rows and rows with an unknown cancel flag are dropped. Entries
     repeated by overlapping extracts are identical rows, so a ``distinct`` over
-    the kept columns leaves one of each; it plans as a hash aggregate that
-    removes repeats inside each task before the shuffle.
+    any columns with the entry id leaves one of each; it plans as a hash
+    aggregate that removes repeats inside each task before the shuffle. Spark
+    can't drop columns below it, so name only those that are used.
     """
     kept = stock_ledger_entry.where(is_not_cancelled(F.col("is_cancelled"))).select(
-        F.col("name").alias("entry_id"), *LEDGER_COLUMNS
+        F.col("name").alias("entry_id"), *columns
     )
     return kept.distinct()
 

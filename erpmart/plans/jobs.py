@@ -13,17 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpmart.functions.text import clean_strings
-from erpmart.operators import bi, inventory, quality, reports, sales_detail
-from erpmart.plans import pipeline
+from erpmart.operators import bi, dashboard, inventory, quality, reports, sales_detail
+from erpmart.plans import pipeline, summaries
 from erpmart.plans.warehouse import Warehouse
-from erpmart.session import run_folder
+from erpmart.session import run_folder, table_folder
 from erpmart.settings import BuildSettings
 
 STOCK_LOOKUP_ITEM = "ITM-00-000001"
 
 
-def _w(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, source_dir, BuildSettings.from_session(spark))
+def _w(spark: SparkSession, source_dir: str, numbered: bool = True) -> Warehouse:
+    return Warehouse(spark, source_dir, BuildSettings.from_session(spark), numbered=numbered)
+
+
+def _named(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A warehouse for reports that show no surrogate keys, so none need to be numbered."""
+    return _w(spark, source_dir, numbered=False)
 
 
 # Landing and staging -----------------------------------------------------------
@@ -146,7 +151,7 @@ def fact_purchase_readiness(spark, source_dir):
 # Quality checks ------------------------------------------------------------------
 def layer_row_counts(spark, source_dir):
     """Six row counts each for the raw, staging and mart layers."""
-    w = _w(spark, source_dir)
+    w = _named(spark, source_dir)
     entries = [
         ("Raw Layer", "Sales Invoices", w.raw("sales_invoice")),
         ("Raw Layer", "Sales Orders", w.raw("sales_order")),
@@ -163,9 +168,9 @@ def layer_row_counts(spark, source_dir):
         ("Mart", "Customers", w.dim_customer),
         ("Mart", "Items", w.dim_item),
         ("Mart", "Warehouses", w.dim_warehouse),
-        ("Mart", "Sales Order Lines", w.sales_order_lines),
-        ("Mart", "Sales Invoice Lines", w.sales_invoice_lines),
-        ("Mart", "Stock Movements", w.stock_movements),
+        ("Mart", "Sales Order Lines", w.order_lines()),
+        ("Mart", "Sales Invoice Lines", w.invoice_lines()),
+        ("Mart", "Stock Movements", w.movements("entry_id")),
     ]
     return quality.layer_row_counts(entries)
 
@@ -176,13 +181,13 @@ def staging_nonempty(spark, source_dir):
 
 
 def fk_cardinality(spark, source_dir):
-    w = _w(spark, source_dir)
-    return quality.fk_cardinality(w.sales_invoice_lines, w.dim_customer, w.dim_item, w.dim_warehouse)
+    w = _named(spark, source_dir)
+    return quality.fk_cardinality(w.invoice_lines("customer", "item", "warehouse"), w.dim_customer, w.dim_item, w.dim_warehouse)
 
 
 def orphan_keys(spark, source_dir):
-    w = _w(spark, source_dir)
-    so, si, sm = w.sales_order_lines, w.sales_invoice_lines, w.stock_movements
+    w = _named(spark, source_dir)
+    so, si, sm = w.sales_order_lines, w.sales_invoice_lines, w.movements("item_key", "warehouse_key", "date_id")
     checks = [
         ("fact_sales_order_line", "customer_key", so, w.dim_customer, "customer_key"),
         ("fact_sales_order_line", "item_key", so, w.dim_item, "item_key"),
@@ -225,27 +230,29 @@ def key_uniqueness(spark, source_dir):
 
 
 def load_freshness(spark, source_dir):
-    w = _w(spark, source_dir)
+    w = _named(spark, source_dir)
     tables = {
         "dim_customer": w.dim_customer,
         "dim_item": w.dim_item,
         "dim_item_attribute": w.dim_item_attribute,
         "dim_warehouse": w.dim_warehouse,
-        "fact_sales_order_line": w.sales_order_lines,
-        "fact_sales_invoice_line": w.sales_invoice_lines,
+        "fact_sales_order_line": w.order_lines(),
+        "fact_sales_invoice_line": w.invoice_lines(),
         "fact_stock_movement": w.stock_movements,
     }
     return quality.load_freshness(tables)
 
 
 def sample_invoice_facts(spark, source_dir):
-    w = _w(spark, source_dir)
-    return quality.sample_invoice_facts(w.fact_sales_invoice_line, w.dim_customer, w.dim_item, w.dim_warehouse, w.dim_date)
+    w = _named(spark, source_dir)
+    return quality.sample_invoice_facts(w.invoice_lines("customer", "item", "warehouse"), w.dim_customer, w.dim_item, w.dim_warehouse, w.dim_date)
 
 
 def sample_stock_facts(spark, source_dir):
-    w = _w(spark, source_dir)
-    return quality.sample_stock_facts(w.fact_stock_movement, w.dim_item, w.dim_warehouse, w.dim_date)
+    w = _named(spark, source_dir)
+    values = ("movement_type", "actual_qty", "valuation_rate", "stock_value_difference")
+    movements = w.movements("entry_id", "item_key", "warehouse_key", "date_id", *values)
+    return quality.sample_stock_facts(movements, w.dim_item, w.dim_warehouse, w.dim_date)
 
 
 def _readiness(w: Warehouse) -> dict[str, DataFrame]:
@@ -292,86 +299,88 @@ def summary_po_fulfillment(spark, source_dir):
 
 # Sales and inventory analytics -----------------------------------------------------------
 def monthly_sales_by_customer(spark, source_dir):
-    w = _w(spark, source_dir)
-    return reports.monthly_sales_by_customer(w.sales_order_lines, w.dim_customer, w.dim_date)
+    w = _named(spark, source_dir)
+    return reports.monthly_sales_by_customer(w.order_lines("customer"), w.dim_customer, w.dim_date)
 
 
 def revenue_by_item_group(spark, source_dir):
-    w = _w(spark, source_dir)
-    return reports.revenue_by_item_group(w.sales_invoice_lines, w.dim_item)
+    w = _named(spark, source_dir)
+    return reports.revenue_by_item_group(w.invoice_lines("item"), w.dim_item)
 
 
 def top_customers(spark, source_dir):
-    w = _w(spark, source_dir)
-    return reports.top_customers(w.sales_invoice_lines, w.dim_customer, 10)
+    w = _named(spark, source_dir)
+    return reports.top_customers(w.invoice_lines("customer"), w.dim_customer, 10)
 
 
 def top_items(spark, source_dir):
-    w = _w(spark, source_dir)
-    return reports.top_items(w.sales_invoice_lines, w.dim_item, 10)
+    w = _named(spark, source_dir)
+    return reports.top_items(w.invoice_lines("item"), w.dim_item, 10)
 
 
 def sales_by_attribute(spark, source_dir):
-    w = _w(spark, source_dir)
-    return reports.sales_by_attribute(w.sales_invoice_lines, w.dim_item, w.dim_item_attribute, "COLOUR", True)
+    w = _named(spark, source_dir)
+    return reports.sales_by_attribute(w.invoice_lines("item"), w.dim_item, w.dim_item_attribute, "COLOUR", True)
 
 
 def return_rate(spark, source_dir):
-    return reports.return_rate(_w(spark, source_dir).sales_invoice_lines)
+    return reports.return_rate(_named(spark, source_dir).invoice_lines())
 
 
 def monthly_net_revenue(spark, source_dir):
-    w = _w(spark, source_dir)
-    return reports.monthly_net_revenue(w.sales_invoice_lines, w.dim_date)
+    w = _named(spark, source_dir)
+    return reports.monthly_net_revenue(w.invoice_lines(), w.dim_date)
 
 
 def customer_segment_revenue(spark, source_dir):
-    w = _w(spark, source_dir)
-    return reports.customer_segment_revenue(w.sales_invoice_lines, w.dim_customer)
+    w = _named(spark, source_dir)
+    return reports.customer_segment_revenue(w.invoice_lines("customer"), w.dim_customer)
 
 
 def monthly_revenue_trend(spark, source_dir):
-    w = _w(spark, source_dir)
-    return reports.monthly_revenue_trend(w.sales_invoice_lines, w.dim_date)
+    w = _named(spark, source_dir)
+    return reports.monthly_revenue_trend(w.invoice_lines(), w.dim_date)
 
 
 def sales_kpis(spark, source_dir):
-    return reports.sales_kpis(_w(spark, source_dir).sales_invoice_lines)
+    return reports.sales_kpis(_named(spark, source_dir).invoice_lines("customer"))
 
 
 def order_kpis(spark, source_dir):
-    return reports.order_kpis(_w(spark, source_dir).sales_order_lines)
+    return reports.order_kpis(_named(spark, source_dir).order_lines())
 
 
 def current_stock(spark, source_dir):
     w = _w(spark, source_dir)
-    return reports.current_stock(w.stock_movements, w.dim_item, w.dim_warehouse)
+    return reports.current_stock(w.movements("item_key", "warehouse_key", "date_id", "entry_id", "qty_after_transaction"), w.dim_item, w.dim_warehouse)
 
 
 def stock_lookup(spark, source_dir):
-    w = _w(spark, source_dir)
-    return reports.stock_lookup(w.stock_movements, w.dim_item, w.dim_warehouse, STOCK_LOOKUP_ITEM)
+    w = _named(spark, source_dir)
+    return reports.stock_lookup(w.movements("item_key", "warehouse_key", "date_id", "entry_id", "qty_after_transaction"), w.dim_item, w.dim_warehouse, STOCK_LOOKUP_ITEM)
 
 
 def stock_value_by_warehouse(spark, source_dir):
-    return reports.stock_value_by_warehouse(_w(spark, source_dir).stock_movements)
+    return reports.stock_value_by_warehouse(_w(spark, source_dir).movements("warehouse_key", "date_id", "stock_value"))
 
 
 def stock_in_out_by_date(spark, source_dir):
-    return reports.stock_in_out_by_date(_w(spark, source_dir).stock_movements)
+    return reports.stock_in_out_by_date(_named(spark, source_dir).movements("date_id", "movement_type", "actual_qty"))
 
 
 def inventory_last_active_day(spark, source_dir):
     w = _w(spark, source_dir)
-    return reports.inventory_last_active_day(w.stock_movements, w.dim_item, w.dim_warehouse)
+    return reports.inventory_last_active_day(w.movements("item_key", "warehouse_key", "date_id", "entry_id", "qty_after_transaction"), w.dim_item, w.dim_warehouse)
 
 
 def inventory_latest_day_rows(spark, source_dir):
-    return reports.inventory_latest_day_rows(_w(spark, source_dir).stock_movements)
+    return reports.inventory_latest_day_rows(_w(spark, source_dir).movements("entry_id", "item_key", "warehouse_key", "date_id", "qty_after_transaction"))
 
 
 def stock_kpis_by_item_warehouse(spark, source_dir):
-    return reports.stock_kpis_by_item_warehouse(_w(spark, source_dir).stock_movements)
+    w = _w(spark, source_dir)
+    values = ("qty_after_transaction", "stock_value", "movement_type", "actual_qty", "stock_value_difference")
+    return reports.stock_kpis_by_item_warehouse(w.movements("item_key", "warehouse_key", "date_id", *values))
 
 
 # Worklists -----------------------------------------------------------------------
@@ -437,37 +446,51 @@ def long_pending_receipts(spark, source_dir):
 
 # Dashboards ------------------------------------------------------------------------
 def slice_measures(spark, source_dir):
-    w = _w(spark, source_dir)
-    return bi.slice_measures(w.sales_invoice_lines, w.dim_customer, w.dim_item, w.dim_date)
+    w = _named(spark, source_dir)
+    return bi.slice_measures(w.invoice_lines("customer", "item"), w.dim_customer, w.dim_item, w.dim_date)
+
+
+def dashboard_measures(spark, source_dir):
+    w = _named(spark, source_dir)
+    values = ("movement_type", "actual_qty", "stock_value_difference")
+    return dashboard.dashboard_measures(
+        w.invoice_lines("customer", "item", "warehouse"),
+        w.order_lines("customer", "item", "warehouse"),
+        w.movements("item_key", "warehouse_key", "date_id", *values),
+        w.dim_customer,
+        w.dim_item,
+        w.stg_item_variant_attribute,
+        w.dim_warehouse,
+    )
 
 
 def date_drilldown(spark, source_dir):
-    w = _w(spark, source_dir)
-    return bi.date_drilldown(w.sales_invoice_lines, w.dim_date)
+    w = _named(spark, source_dir)
+    return bi.date_drilldown(w.invoice_lines(), w.dim_date)
 
 
 def product_drilldown(spark, source_dir):
-    w = _w(spark, source_dir)
-    return bi.product_drilldown(w.sales_invoice_lines, w.dim_item)
+    w = _named(spark, source_dir)
+    return bi.product_drilldown(w.invoice_lines("item"), w.dim_item)
 
 
 def customer_drilldown(spark, source_dir):
-    w = _w(spark, source_dir)
-    return bi.customer_drilldown(w.sales_invoice_lines, w.dim_customer)
+    w = _named(spark, source_dir)
+    return bi.customer_drilldown(w.invoice_lines("customer"), w.dim_customer)
 
 
 def period_over_period(spark, source_dir):
-    w = _w(spark, source_dir)
-    return bi.period_over_period(w.sales_invoice_lines, w.dim_date)
+    w = _named(spark, source_dir)
+    return bi.period_over_period(w.invoice_lines(), w.dim_date)
 
 
 def customer_month_matrix(spark, source_dir):
     w = _w(spark, source_dir)
-    return bi.customer_month_matrix(w.sales_invoice_lines, w.dim_customer, w.dim_date)
+    return bi.customer_month_matrix(w.invoice_lines("customer"), w.dim_customer, w.dim_date)
 
 
 def transaction_detail(spark, source_dir):
-    w = _w(spark, source_dir)
+    w = _named(spark, source_dir)
     return bi.transaction_detail(w.fact_sales_invoice_line, w.dim_customer, w.dim_item, w.dim_warehouse)
 
 
@@ -477,41 +500,36 @@ def territory_scoped_view(spark, source_dir):
 
 
 def approx_monthly_active_customers(spark, source_dir):
-    w = _w(spark, source_dir)
-    return bi.approx_monthly_active_customers(w.sales_invoice_lines, w.dim_date)
+    w = _named(spark, source_dir)
+    return bi.approx_monthly_active_customers(w.invoice_lines("customer"), w.dim_date)
 
 
 def aggregate_tables(spark, source_dir):
-    """Write both dashboard summaries to a fresh run folder; return the month-by-territory one."""
-    w = _w(spark, source_dir)
-    folder = run_folder(spark, "aggregate_tables")
-    first = f"{folder}/invoices_by_month_territory"
-    pipeline.write_table(bi.invoices_by_month_territory(w.sales_invoice_lines, w.dim_date), first)
-    pipeline.write_table(
-        bi.movements_by_group_warehouse(w.stock_movements, w.dim_item, w.dim_warehouse),
-        f"{folder}/movements_by_group_warehouse",
-    )
-    return spark.read.parquet(first)
+    """Replace both stored dashboard summaries and return the month-by-territory one."""
+    stored = summaries.store_summaries(_named(spark, source_dir), table_folder(spark, "dashboard_summaries"))
+    return stored[summaries.INVOICES]
 
 
 # Listings, growth and coverage -----------------------------------------------------
 def order_detail(spark, source_dir):
-    w = _w(spark, source_dir)
+    w = _named(spark, source_dir)
     return sales_detail.order_detail(w.fact_sales_order_line, w.dim_customer, w.dim_item, w.dim_warehouse)
 
 
 def stock_movement_detail(spark, source_dir):
-    w = _w(spark, source_dir)
-    return sales_detail.stock_movement_detail(w.stock_movements, w.dim_item, w.dim_warehouse)
+    w = _named(spark, source_dir)
+    return sales_detail.stock_movement_detail(w.movements(
+        "entry_id", "transaction_date", "item_key", "warehouse_key", "voucher_type", "voucher_no", "movement_type", "actual_qty"
+    ), w.dim_item, w.dim_warehouse)
 
 
 def week_day_drilldown(spark, source_dir):
-    w = _w(spark, source_dir)
-    return sales_detail.week_day_drilldown(w.sales_invoice_lines, w.dim_date)
+    w = _named(spark, source_dir)
+    return sales_detail.week_day_drilldown(w.invoice_lines(), w.dim_date)
 
 
 def customer_growth_by_month(spark, source_dir):
-    return sales_detail.customer_growth_by_month(_w(spark, source_dir).sales_invoice_lines)
+    return sales_detail.customer_growth_by_month(_named(spark, source_dir).invoice_lines("customer"))
 
 
 def order_invoice_coverage(spark, source_dir):

@@ -10,7 +10,7 @@ materialised when they are first numbered.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,8 @@ class Warehouse:
 
     ``raw_reader(table)`` returns the raw frame of a table; by default the
     Parquet export ``<source_dir>/<table>.parquet`` is read and conformed.
+    With ``numbered=False`` customers, items and warehouses keep their business
+    ids as keys, for reports that show no surrogate keys.
     """
 
     def __init__(
@@ -38,12 +40,14 @@ class Warehouse:
         *,
         raw_frames: Mapping[str, DataFrame] | None = None,
         raw_reader: Callable[[str], DataFrame] | None = None,
+        numbered: bool = True,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self.settings = settings or BuildSettings.from_session(spark)
         self._frames = dict(raw_frames or {})
         self._reader = raw_reader
+        self.numbered = numbered
         self._raw_cache: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
@@ -126,11 +130,11 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dims.dim_customer(self.stg_customer, self.settings)
+        return dims.dim_customer(self.stg_customer, self.settings, numbered=self.numbered)
 
     @cached_property
     def dim_item(self) -> DataFrame:
-        return dims.dim_item(self.stg_item, self.settings)
+        return dims.dim_item(self.stg_item, self.settings, numbered=self.numbered)
 
     @cached_property
     def dim_item_attribute(self) -> DataFrame:
@@ -138,62 +142,56 @@ class Warehouse:
 
     @cached_property
     def dim_warehouse(self) -> DataFrame:
-        return dims.dim_warehouse(self.stg_warehouse, self.settings)
+        return dims.dim_warehouse(self.stg_warehouse, self.settings, numbered=self.numbered)
 
     # Transaction facts ---------------------------------------------------
-    def _order_lines(self, keyed: bool) -> DataFrame:
-        return facts.fact_sales_order_line(
-            self.stg_sales_order_item,
-            self.stg_sales_order,
-            self.dim_customer,
-            self.dim_item,
-            self.dim_warehouse,
-            self.settings,
-            keyed=keyed,
-        )
+    def _dimensions(self, used: Sequence[str]) -> list[DataFrame | None]:
+        return [getattr(self, f"dim_{name}") if name in used else None for name in ("customer", "item", "warehouse")]
 
-    def _invoice_lines(self, keyed: bool) -> DataFrame:
-        return facts.fact_sales_invoice_line(
-            self.stg_sales_invoice_item,
-            self.stg_sales_invoice,
-            self.dim_customer,
-            self.dim_item,
-            self.dim_warehouse,
-            self.settings,
-            keyed=keyed,
-        )
+    def order_lines(self, *used: str, keyed: bool = False) -> DataFrame:
+        """``fact_sales_order_line`` with the keys of the dimensions ``used`` only, and no ``fact_key`` unless ``keyed``."""
+        lines, orders = self.stg_sales_order_item, self.stg_sales_order
+        return facts.fact_sales_order_line(lines, orders, *self._dimensions(used), self.settings, keyed=keyed)
 
-    def _movements(self, keyed: bool) -> DataFrame:
-        return facts.fact_stock_movement(
-            self.stg_stock_ledger, self.dim_item, self.dim_warehouse, self.settings, keyed=keyed
-        )
+    def invoice_lines(self, *used: str, keyed: bool = False) -> DataFrame:
+        """``fact_sales_invoice_line`` with the keys of the dimensions ``used`` only, and no ``fact_key`` unless ``keyed``."""
+        lines, invoices = self.stg_sales_invoice_item, self.stg_sales_invoice
+        return facts.fact_sales_invoice_line(lines, invoices, *self._dimensions(used), self.settings, keyed=keyed)
+
+    def movements(self, *columns: str) -> DataFrame:
+        """These ``columns`` of ``fact_stock_movement``, read from no more of the ledger than they need."""
+        ledger = self.__dict__.get("stg_stock_ledger")
+        if ledger is None:
+            ledger = stg.stg_stock_ledger(self.raw("stock_ledger_entry"), facts.movement_sources(columns))
+        _, item, warehouse = self._dimensions([name.removesuffix("_key") for name in columns])
+        return facts.fact_stock_movement(ledger, item, warehouse, self.settings, keyed=False, only=columns)
 
     @cached_property
     def fact_sales_order_line(self) -> DataFrame:
-        return self._order_lines(True)
+        return self.order_lines("customer", "item", "warehouse", keyed=True)
 
     @cached_property
     def sales_order_lines(self) -> DataFrame:
         """``fact_sales_order_line`` without ``fact_key`` (no range shuffle)."""
-        return self._order_lines(False)
+        return self.order_lines("customer", "item", "warehouse")
 
     @cached_property
     def fact_sales_invoice_line(self) -> DataFrame:
-        return self._invoice_lines(True)
+        return self.invoice_lines("customer", "item", "warehouse", keyed=True)
 
     @cached_property
     def sales_invoice_lines(self) -> DataFrame:
         """``fact_sales_invoice_line`` without ``fact_key``."""
-        return self._invoice_lines(False)
+        return self.invoice_lines("customer", "item", "warehouse")
 
     @cached_property
     def fact_stock_movement(self) -> DataFrame:
-        return self._movements(True)
+        return facts.fact_stock_movement(self.stg_stock_ledger, self.dim_item, self.dim_warehouse, self.settings)
 
     @cached_property
     def stock_movements(self) -> DataFrame:
         """``fact_stock_movement`` without ``fact_key``."""
-        return self._movements(False)
+        return facts.fact_stock_movement(self.stg_stock_ledger, self.dim_item, self.dim_warehouse, self.settings, keyed=False)
 
     # Readiness facts -----------------------------------------------------
     @cached_property

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: UTC wall clock for timestamps, ANSI
@@ -47,29 +49,33 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder; raises when the session names none.
+
+    A cluster must provide a shared location. The library never falls back to a
+    machine-local one.
+    """
+    root = checkpoint_dir(spark)
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that driver and executors share")
+    return root.rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage.
 
     Used where a value must not change between two uses of the same plan
-    (sampled range bounds, nondeterministic row ids). Without a configured
-    checkpoint folder the plan is returned as is; a single query then still
-    reuses one exchange for both uses.
+    (sampled range bounds, nondeterministic row ids).
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for the tables of one job run, inside the shared checkpoint folder.
+    """A fresh folder for the tables of one job run, inside the shared checkpoint folder."""
+    return f"{shared_root(spark)}/erpmart-runs/{name}-{uuid.uuid4().hex}"
 
-    Raises when the session names no checkpoint folder: a cluster must
-    provide a shared location, and the library never falls back to a
-    machine-local one.
-    """
-    import uuid
 
-    root = checkpoint_dir(spark)
-    if root is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder to run jobs that write tables")
-    return f"{root.rstrip('/')}/erpmart-runs/{name}-{uuid.uuid4().hex}"
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder of a table that later runs replace, inside the shared checkpoint folder."""
+    return f"{shared_root(spark)}/erpmart-tables/{name}"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from erpmart.operators.keys import latest_per_key, with_dense_key
+from erpmart.operators.keys import latest_per_key, with_dense_key, with_dense_key_by_id
 
 
 def test_dense_key_is_binary_rank_under_any_partitioning(spark):
@@ -30,3 +30,11 @@ def test_latest_per_key_null_date_ranks_highest(spark):
     df = spark.createDataFrame(rows, "k string, e string, d string").withColumn("d", F.to_date("d"))
     out = latest_per_key(df, ["k"], [F.col("d").desc_nulls_first(), F.col("e").desc()])
     assert sorted((r.k, r.e) for r in out.collect()) == [("i", "E9"), ("j", "E1")]
+
+
+def test_repeated_and_missing_ids_keep_a_row_each(spark):
+    rows = [("b", 1), ("b", 2), (None, 3), ("a", 4), (None, 5), ("c", 6)]
+    df = spark.createDataFrame(rows, "id string, v int").repartition(3)
+    keyed = sorted(tuple(r) for r in with_dense_key_by_id(df, df.select("id"), "key", "id").collect())
+    assert [k for k, _, _ in keyed] == [1, 2, 3, 4, 5, 6]
+    assert [i for _, i, _ in keyed] == [None, None, "a", "b", "b", "c"] and {v for _, _, v in keyed} == {1, 2, 3, 4, 5, 6}
