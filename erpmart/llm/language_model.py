@@ -5,7 +5,8 @@ the token among the class in the same context. Both come from softmaxes over
 the summed weights of the context's features: the word before, the classes of
 the two words before, and a skip feature of the classes further back, all
 hashed into one weight table.
-A class with many words is a tree, so that no softmax is wider than the first.
+A choice among many classes or words is a tree of small softmaxes, so that a
+token costs a few short rows of weights instead of a weight for each class.
 Without known features each softmax gives the shares of the smoothed counts.
 
 Counts and weights are learned from the whole training corpus. Frequent words,
@@ -28,16 +29,25 @@ from erpmart.llm.texts import WHITESPACE, Texts, expand_texts, fold, row_sums, s
 
 # The token that ends every text.
 END = np.int64(1)
-FEATURES = 4
-TABLE_BITS = 16
-# Tokens whose probabilities are computed together, when scoring and when learning.
-BATCH = 1 << 13
-STEP = 512
+FEATURES = 3
+# Children of a node in the tree of choices.
+WIDTH = 16
+# Tokens whose probabilities are computed together, so that they fit a core's cache.
+STEP = 2048
 # Rows of the weight table whose updates travel together.
-BLOCK = 256
+BLOCK = 1024
+# Bits for a place among the rows of one step.
+PLACE_BITS = 24
+# Weights stay so small that no sum of them makes a probability overflow.
+LARGEST = 15.0
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def rows_of(matrix: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """``matrix[index]`` for valid indexes; without a check of each one it takes a fraction of the time."""
+    return np.take(matrix, index, axis=0, mode="clip")
+
+
 def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts, each text followed by the end token, and each text's range."""
     starts, ends, bounds = texts.spans(~WHITESPACE)
@@ -61,45 +71,59 @@ def token_counts(training: DataFrame, text_col: str) -> DataFrame:
 
 @dataclass
 class WordTree:
-    """The way from each class to its words.
+    """The choices that lead to each leaf: first its class, then its place in the class.
 
-    Row ``i`` of ``nodes`` and ``children`` has the steps of frequent token
-    ``i`` below its class; node 0, the choice of the class, stands for no step.
-    ``shares`` has the logarithm of each child's share of its node's smoothed
-    count. Tokens that are not frequent go through node ``rare`` and one of those
-    after it to one of ``groups``, which has the smoothed count of each group.
+    Leaves are the frequent tokens and, after them, the groups that share out
+    all others. Row ``i`` of ``nodes`` and ``children`` has the steps to leaf
+    ``i``; a node of -1 stands for none. ``shares`` has the logarithm of each
+    child's share of its node's smoothed count, ``groups`` the smoothed count of
+    each group.
     """
 
     nodes: np.ndarray
     children: np.ndarray
     shares: np.ndarray
-    rare: int
     groups: np.ndarray
 
     @classmethod
     def build(cls, classes: np.ndarray, order: np.ndarray, mass: np.ndarray, class_mass: np.ndarray, groups: np.ndarray) -> WordTree:
-        """Cut the tokens of each class, in the given order, into as many equal parts as there are classes, and these again."""
-        width = len(class_mass)
-        depth = 1
-        while width**depth < len(classes):
-            depth += 1
-        nodes, children = np.zeros((2, len(classes), depth), np.int32)
-        shares = [class_mass]
-        for own in range(width - 1):
-            members = order[classes[order] == own]
-            levels = next(d for d in range(depth + 1) if width**d >= len(members))
-            place = np.arange(len(members))
+        """Cut the classes, and the tokens of each in the given order, into :data:`WIDTH` equal parts again and again."""
+        shares = []
+
+        def cut(mass: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+            """Node and child of every member at each level."""
+            levels = next(d for d in range(64) if WIDTH**d >= len(mass))
+            path = []
             for level in range(levels):
-                part = place // width ** (levels - 1 - level)
-                nodes[members, level] = len(shares) + part // width
-                children[members, level] = part % width
-                shares += list(np.bincount(part, mass[members], -(-(part[-1] + 1) // width) * width).reshape(-1, width))
-        rare = len(shares)
-        below = np.append(groups, np.zeros(width**2 - len(groups))).reshape(width, width)
-        shares = np.array([*shares, below.sum(1), *below])
+                part = np.arange(len(mass)) // WIDTH ** (levels - 1 - level)
+                path.append((len(shares) + part // WIDTH, part % WIDTH))
+                shares.extend(np.bincount(part, mass, -(-(part[-1] + 1) // WIDTH) * WIDTH).reshape(-1, WIDTH))
+            return path
+
+        top = cut(class_mass)
+        rare = len(class_mass) - 1
+        leaf_classes = np.append(classes, np.full(len(groups), rare)).astype(np.int64)
+        below = [(len(classes) + np.arange(len(groups)), cut(groups))]
+        for own in range(rare):
+            members = order[classes[order] == own]
+            if len(members):
+                below.append((members, cut(mass[members])))
+        depth = len(top) + max(len(path) for _, path in below)
+        nodes, children = np.full((len(leaf_classes), depth), -1, np.int32), np.zeros((len(leaf_classes), depth), np.int32)
+        for level, (node, child) in enumerate(top):
+            nodes[:, level], children[:, level] = node[leaf_classes], child[leaf_classes]
+        for members, path in below:
+            for level, (node, child) in enumerate(path, len(top)):
+                nodes[members, level], children[members, level] = node, child
+        shares = np.array(shares)
         # A child without words has no share; nodes without any are never met.
         with np.errstate(divide="ignore"):
-            return cls(nodes, children, np.log(shares / np.maximum(shares.sum(1, keepdims=True), 1)).astype(np.float32), rare, groups)
+            return cls(nodes, children, np.log(shares / np.maximum(shares.sum(1, keepdims=True), 1)).astype(np.float32), groups)
+
+    def leaf(self, tokens: np.ndarray, index: np.ndarray) -> np.ndarray:
+        """The leaf of each token, given its index among the frequent ones or their number."""
+        frequent = len(self.nodes) - len(self.groups)
+        return np.where(index < frequent, index, frequent + tokens % len(self.groups))
 
 
 @dataclass
@@ -125,8 +149,8 @@ class ClassModel:
         place[place == len(self.tokens)] = 0
         return np.where(self.tokens[place] == tokens, place, len(self.tokens))
 
-    def features(self, index: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the features of each token's context, and each token's class."""
+    def features(self, index: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Hashes of the features of each token's context."""
         classes = np.append(self.classes, len(self.mass) - 1)[index].astype(np.int64)
         # Nothing before a text: one more class and token.
         size = len(index)
@@ -135,75 +159,70 @@ class ClassModel:
         for back in range(1, 5):
             inside = place[back:] >= back
             before[back - 1, back:][inside] = classes[: size - back][inside]
-        word = np.full(size, len(self.tokens) + 1, np.uint64)
-        inside = place[1:] >= 1
-        word[1:][inside] = index[:-1][inside]
-        step = np.uint64(len(self.mass) + 1)
-        context = np.stack([word, before[0] * step + before[1], before[1] * step + before[2], before[2] * step + before[3]])
+        words = np.full((2, size), len(self.tokens) + 1, np.uint64)
+        for back in (1, 2):
+            inside = place[back:] >= back
+            words[back - 1, back:][inside] = index[: size - back][inside]
+        pair = before[0] * np.uint64(len(self.mass) + 1) + before[1]
+        context = np.stack([words[0], pair, words[1]])
         context = context * np.uint64(FEATURES) + np.arange(FEATURES, dtype=np.uint64)[:, None]
         context *= _MIX
-        return context ^ (context >> np.uint64(32)), classes
+        return context ^ (context >> np.uint64(32))
 
     def rows(self, features: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Rows of the weight table for the features (columns of ``features``) at each node."""
-        return (((features + nodes.astype(np.uint64)) * _MIX) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        # The table's size is a power of 2.
+        return (((features + nodes.astype(np.uint64)) * _MIX) >> np.uint64(65 - len(self.weights).bit_length())).astype(np.int64)
 
     def probabilities(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Probability of every child of each node, from the rows of the weight table."""
-        scores = self.tree.shares[nodes]
+        scores = rows_of(self.tree.shares, nodes)
         for row in rows:
-            scores += self.weights[row]
-        scores -= scores.max(1, keepdims=True)
+            scores += rows_of(self.weights, row)
         np.exp(scores, out=scores)
-        scores /= scores.sum(1, keepdims=True)
+        scores /= (scores @ np.ones(WIDTH, np.float32))[:, None]
         return scores
 
-    def class_probabilities(self, features: np.ndarray) -> np.ndarray:
-        """Probability of every class in the contexts whose features are the columns of ``features``."""
-        nodes = np.zeros(features.shape[1], np.int64)
-        return self.probabilities(self.rows(features, nodes), nodes)
-
-    def steps(self, tokens: np.ndarray, index: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All choices that lead to the tokens: the token's place, the node, and the child chosen there."""
-        places, nodes, children = [np.arange(len(tokens))], [np.zeros(len(tokens), np.int64)], [classes]
-        known = np.flatnonzero(index < len(self.tokens))
-        for level in range(self.tree.nodes.shape[1]):
-            known = known[self.tree.nodes[index[known], level] > 0]
-            places.append(known)
-            nodes.append(self.tree.nodes[index[known], level])
-            children.append(self.tree.children[index[known], level])
-        rare = np.flatnonzero(index == len(self.tokens))
-        first, second = np.divmod(tokens[rare] % len(self.tree.groups), len(self.mass))
-        places += [rare, rare]
-        nodes += [np.full(len(rare), self.tree.rare), self.tree.rare + 1 + first]
-        children += [first, second]
-        return np.concatenate(places), np.concatenate(nodes), np.concatenate(children)
+    def steps(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All choices that lead to the leaves: the leaf's place, the node, and the child chosen there."""
+        nodes = self.tree.nodes[leaves]
+        places, levels = np.nonzero(nodes >= 0)
+        return places, nodes[places, levels], self.tree.children[leaves[places], levels]
+
+    def leaf_log10(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Log10 of each leaf's probability in the context whose features are the same column of ``features``."""
+        places, nodes, children = self.steps(leaves)
+        chosen = self.probabilities(self.rows(features[:, places], nodes), nodes)[np.arange(len(nodes)), children]
+        return np.bincount(places, np.log10(np.maximum(chosen, 1e-30)), len(leaves))
 
     def learn(self, texts: Texts, rate: float) -> None:
         """One pass of gradient steps over the texts."""
         tokens, bounds = tokens_of(texts)
         index = self.look_up(tokens)
-        features, classes = self.features(index, bounds)
+        features, leaves = self.features(index, bounds), self.tree.leaf(tokens, index)
         for start in range(0, len(tokens), STEP):
             part = slice(start, start + STEP)
-            places, nodes, children = self.steps(tokens[part], index[part], classes[part])
+            places, nodes, children = self.steps(leaves[part])
             rows = self.rows(features[:, part][:, places], nodes)
             error = self.probabilities(rows, nodes)
             error[np.arange(len(children)), children] -= 1
-            order = np.argsort(rows, axis=None, kind="stable")
-            sorted_rows = rows.ravel()[order]
-            first = np.flatnonzero(np.append(True, sorted_rows[1:] != sorted_rows[:-1]))
-            n = np.diff(np.append(first, len(order)))
             error *= rate
+            # Row and place in one number, which sorts much faster than an index does.
+            places = np.sort((rows.ravel() << PLACE_BITS) | np.arange(rows.size))
+            sorted_rows, used = places >> PLACE_BITS, (places & ((1 << PLACE_BITS) - 1)) % len(nodes)
+            first = np.flatnonzero(np.append(True, sorted_rows[1:] != sorted_rows[:-1]))
+            size = np.diff(np.append(first, len(used)))
+            change = rows_of(error, used[first])
             # Most rows occur once and need no sum.
-            once = first[n == 1]
-            self.weights[sorted_rows[once]] -= error[order[once] % len(nodes)]
-            more = np.repeat(n > 1, n)
-            n = n[n > 1]
-            if len(n):
-                used, starts = order[more] % len(nodes), np.cumsum(n) - n
-                sums = np.add.reduceat(error[used], starts, axis=0)
-                self.weights[sorted_rows[more][starts]] -= sums / np.sqrt(n, dtype=np.float32)[:, None]
+            repeated = size > 1
+            if repeated.any():
+                again, size = used[np.repeat(repeated, size)], size[repeated]
+                sums = np.add.reduceat(rows_of(error, again), np.cumsum(size) - size, axis=0)
+                change[repeated] = sums / np.sqrt(size, dtype=np.float32)[:, None]
+            changed = rows_of(self.weights, sorted_rows[first])
+            changed -= change
+            self.weights[sorted_rows[first]] = changed
+        np.clip(self.weights, -LARGEST, LARGEST, out=self.weights)
 
     def score(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per text, log10 of the leaves' probabilities divided by their smoothed counts, and the frequent tokens' part.
@@ -213,16 +232,12 @@ class ClassModel:
         """
         tokens, bounds = tokens_of(texts)
         index = self.look_up(tokens)
-        features, classes = self.features(index, bounds)
-        known = np.append(np.log10(self.counts + 1.0), 0.0)[index]
-        context = -known
-        rare = index == len(self.tokens)
-        context[rare] = -np.log10(self.tree.groups[tokens[rare] % len(self.tree.groups)])
-        for start in range(0, len(tokens), BATCH):
-            part = slice(start, start + BATCH)
-            places, nodes, children = self.steps(tokens[part], index[part], classes[part])
-            chosen = self.probabilities(self.rows(features[:, part][:, places], nodes), nodes)[np.arange(len(nodes)), children]
-            context[part] += np.bincount(places, np.log10(np.maximum(chosen, 1e-30)), len(tokens[part]))
+        features, leaves = self.features(index, bounds), self.tree.leaf(tokens, index)
+        counts = np.log10(self.counts + 1.0)
+        known, context = np.append(counts, 0.0)[index], -np.append(counts, np.log10(self.tree.groups))[leaves]
+        for start in range(0, len(tokens), STEP):
+            part = slice(start, start + STEP)
+            context[part] += self.leaf_log10(features[:, part], leaves[part])
         return row_sums(context, bounds), row_sums(known, bounds), index, bounds
 
 
@@ -282,19 +297,19 @@ def fit_class_model(
     shards: int = 6,
     least_tokens: int = 500_000,
     shard_tokens: int = 8_000_000,
-    rounds: int = 4,
-    enough_tokens: int = 4_000_000,
+    passes: int = 1,
+    table_bits: int = 18,
 ) -> ClassModel:
     """Choose classes and learn the context weights.
 
     ``counts`` are those of the whole training corpus. The ``single`` most
     frequent tokens are classes by themselves. Weights are learned on all
-    texts: in every round each shard starts from the common weights and returns
+    texts, ``passes`` times: each time each shard starts from the common weights and returns
     its update, and the mean of the updates is applied.
     There are ``shards``, more where these would exceed ``shard_tokens``, and
     fewer where they would have less than ``least_tokens``: an update is as large
     for a few texts as for many.
-    A small corpus is read up to ``rounds`` times, until ``enough_tokens`` were seen.
+    The weight table has 2 ** ``table_bits`` rows.
     """
     top = counts.orderBy(F.desc("n"), "token").limit(frequent).toArrow()
     tokens, n = top.column("token").to_numpy(), top.column("n").to_numpy()
@@ -305,9 +320,10 @@ def fit_class_model(
     tokens, n = tokens[order], n[order]
     parts = max(min(shards, 1 + int(totals[0] // least_tokens)), int(totals[0] // shard_tokens))
     texts = stored(training.select(F.col(text_col).alias("text")).repartition(parts), "language-model-texts")
-    weights = np.zeros((1 << TABLE_BITS, classes), np.float32)
+    weights = np.zeros((1 << table_bits, WIDTH), np.float32)
     if not len(tokens):
-        return ClassModel(tokens, n, tokens, np.append(np.ones(classes - 1), rare), weights)
+        mass = np.append(np.ones(classes - 1), rare)
+        return ClassModel(tokens, n, tokens, mass, weights, WordTree.build(tokens, tokens, n, mass, np.ones(1)))
     marks = tokens[np.sort(np.argsort(rank)[:classes])]
     neighbours = neighbour_counts(texts, tokens, marks)
     own = word_classes(neighbours, classes - 1 - single) + single
@@ -328,7 +344,7 @@ def fit_class_model(
     groups -= np.bincount(tokens % len(groups), n + 1.0, len(groups))
     tree = WordTree.build(own, np.lexsort((rank, alike)), n + 1.0, np.maximum(mass, 1), groups)
     model = ClassModel(tokens, n, own.astype(np.int16), np.maximum(mass, 1), weights, tree)
-    for step in range(max(1, min(rounds, -(-enough_tokens // int(totals[0]))))):
+    for step in range(passes):
         model.weights += _mean_update(texts, model, rate=0.1 / (1 + step))
     return model
 

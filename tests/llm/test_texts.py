@@ -170,14 +170,21 @@ def test_language_model_counts_and_gain(spark, data_root):
 def test_next_token_probabilities_sum_to_one(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(["a b a b c", "a b", "c d e", ""] * 5)], "doc_id long, text string")
     counts = language_model.token_counts(rows, "text")
-    model = language_model.fit_class_model(rows, counts, "doc_id", "text", frequent=4, single=2, classes=5, rounds=1, shards=2)
+    model = language_model.fit_class_model(rows, counts, "doc_id", "text", frequent=4, single=2, classes=5, shards=2, table_bits=10)
     # After "a" any known word may follow, the end, or one word never seen.
     ends = spark.createDataFrame([(i, f"a {w}") for i, w in enumerate(["a", "b", "c", "d", "e", "unseen", "b b"])], "doc_id long, text string")
     found = {r.id: r.score for r in language_model.score_texts(ends, "doc_id", "text", model, counts).collect()}
     assert all(math.isfinite(s) and s < 0 for s in found.values())
     index, bounds = np.array([0]), np.array([0, 1])
-    features, _ = model.features(index, bounds)
-    assert model.class_probabilities(features).sum() == pytest.approx(1)
+    features = model.features(index, bounds)
+    leaves = np.arange(len(model.tree.nodes))
+    chances = 10 ** model.leaf_log10(np.repeat(features, len(leaves), 1), leaves)
+    assert len(leaves) == 5 and chances.sum() == pytest.approx(1)
+    # Within a leaf each word has its share of the counts, so all words together have the leaf's chance.
+    own = np.append(model.counts + 1.0, model.tree.groups)
+    base = {t: chances[i] / own[i] for i, t in enumerate(model.tokens.tolist())}
+    words = {r.token: r.n + 1 for r in counts.collect()} | {None: 1}
+    assert sum(n * base.get(t, chances[-1] / own[-1]) for t, n in words.items()) == pytest.approx(1)
     inside = np.bincount(model.classes, model.counts + 1.0, 5)[:-1]
     assert np.allclose(inside[inside > 0], model.mass[:-1][inside > 0])
     known = {r.token: r.n for r in counts.collect()}
@@ -190,7 +197,7 @@ def test_words_are_learned_from_the_context_in_every_text(spark):
     size = 4000
     texts = spark.createDataFrame([(i, f"a{i} b{i} " * 4) for i in range(size)], "doc_id long, text string").repartition(4)
     counts = language_model.token_counts(texts, "text")
-    model = language_model.fit_class_model(texts, counts, "doc_id", "text", rounds=2)
+    model = language_model.fit_class_model(texts, counts, "doc_id", "text", passes=2)
     pairs = [(i, f"a{i} b{i}") for i in range(size)] + [(size + i, f"a{i} b{(i + 7) % size}") for i in range(size)]
     ends = spark.createDataFrame(pairs, "doc_id long, text string")
     found = {r.id: r.score for r in language_model.score_texts(ends, "doc_id", "text", model, counts).collect()}
