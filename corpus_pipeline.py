@@ -4,10 +4,17 @@ Each stage is a function of the session, the documents that the stage before
 kept, and the folder that holds the other tables (``labels``, ``benchmark``).
 ``run`` applies all of them to ``documents.parquet`` and stores what each
 returns, so that a stage reads a finished table.
+
+Stages that drop documents return the others with all their columns as they
+were. A null text counts as empty everywhere. Empty texts are scored by the
+quality stage like any other, are copies of each other for the two after it and
+hold no benchmark passage. Documents without an id are never dropped by their id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +27,26 @@ from erpmart.llm.texts import stored
 from erpmart.llm.tokens import default_vocabulary, encode_texts
 
 
+def _chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` keeps of ``docs``.
+
+    It gets ``doc_id`` and ``text`` under their names and all other columns under
+    neutral ones, so the columns it adds can't replace a column of the documents.
+    """
+    neutral = {c: c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)}
+    kept = choose(docs.select(*[F.col(f"`{c}`").alias(n) for c, n in neutral.items()]))
+    return kept.select(*[F.col(n).alias(c) for c, n in neutral.items()])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose lines are mostly good."""
     field = fit_on_labels(docs, table(spark, sf_dir, "labels"))
-    return score_quality(docs, field, "text").where("predicted = 1").select(docs.columns)
+    return _chosen(docs, lambda rows: score_quality(rows, field, "text").where("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose texts differ in white space at most."""
-    return mark_copies(docs, "doc_id", "text").where("kept").select(docs.columns)
+    return _chosen(docs, lambda rows: mark_copies(rows, "doc_id", "text").where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

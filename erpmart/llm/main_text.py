@@ -7,11 +7,15 @@ seen there. A node whose content hardly varies from page to page (low entropy)
 belongs to the template, not to any article, and its branch is cut from every
 page of the host. How a branch presents itself counts as well: menus, footers,
 forms, adverts and the like name their purpose in the tag, class, id or role.
+Such a name alone never takes the article away: a branch that holds an article or
+a main heading and nearly all of the page's text stays, whatever it is called.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,37 +30,65 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Elements that are never part of an article.
-ASIDE = frozenset("nav footer aside form script style noscript template head title button select textarea dialog iframe svg object".split())
+# Elements that are never part of an article. A form may be one, or wrap the whole page.
+ASIDE = frozenset("nav footer aside script style noscript template head title button select textarea dialog iframe svg object".split())
 # Words in a class, id or role that name such a part.
 PURPOSE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|footer|masthead"
     r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|disqus|replies|search|login|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Elements by which a branch with a misleading name is known to hold an article.
+ARTICLE = frozenset("article main h1".split())
+# A branch with an article that is cut by its name alone has at most this many times the text left without it.
+MOST_CUT = 10
 # Elements that an opening tag of the same group ends.
 SIBLINGS = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+@dataclass
+class Branch:
+    """A branch whose name says that it is no article, inside of branch ``outer`` if that is one too."""
+
+    outer: Branch | None
+    own: int = 0
+    size: int = 0
+    article: bool = False
+    shown: bool = False
+
+
+@dataclass
+class Element:
+    """An open element: its place in the style tree, and whether its text is skipped or belongs to a named branch."""
+
+    tag: str
+    style: str
+    in_article: bool
+    skipped: bool
+    branch: Branch | None
+
+
 class PageBlocks(HTMLParser):
-    """Text blocks of a page outside of non-article elements, each with its path of styles."""
+    """Text blocks of a page outside of menus, scripts and the like, with their place in the style tree."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
-        self.blocks: list[tuple[str, str]] = []
+        self.open = [Element("", "", False, False, None)]
+        self.tags: Counter[str] = Counter()
+        self.blocks: list[tuple[str, str, Branch | None]] = []
+        self.branches: list[Branch] = []
         self.parts: list[str] = []
 
-    @property
-    def hidden(self) -> bool:
-        return bool(self.open) and self.open[-1][2]
-
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(("/".join(label for tag, label, _ in self.open if tag not in INLINE), text))
+            self.blocks.append((self.open[-1].style, text, self.open[-1].branch))
         self.parts = []
 
+    def close_from(self, depth: int) -> None:
+        self.tags.subtract(e.tag for e in self.open[depth:])
+        del self.open[depth:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             self.parts.append(" " if tag == "br" else "")
@@ -65,42 +97,67 @@ class PageBlocks(HTMLParser):
             self.close_siblings(tag)
         if tag in VOID:
             return
+        above = self.open[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        in_article = any(t in ("article", "main") for t, _, _ in self.open)
-        hidden = self.hidden or tag in ASIDE or (tag == "header" and not in_article) or bool(names and PURPOSE.search(names))
-        style = " ".join(v for k, v in attrs if v and k == "class")
-        self.open.append((tag, f"{tag}.{style}" if style else tag, hidden))
+        branch = above.branch
+        if tag == "form" or (names and PURPOSE.search(names)):
+            branch = Branch(branch)
+            self.branches.append(branch)
+        if branch is not None and tag in ARTICLE:
+            branch.article = True
+        # A digest of the styles from the root down, so that deep pages don't have long paths.
+        classes = " ".join(v for k, v in attrs if v and k == "class")
+        style = above.style if tag in INLINE else xxhash.xxh64_hexdigest(f"{above.style}/{tag}.{classes}")
+        skipped = above.skipped or tag in ASIDE or (tag == "header" and not above.in_article)
+        self.open.append(Element(tag, style, above.in_article or tag in ("article", "main"), skipped, branch))
+        self.tags[tag] += 1
 
     def close_siblings(self, tag: str) -> None:
         """End an open element that cannot hold ``tag``; a paragraph holds no other block."""
         ended = SIBLINGS.get(tag, set()) | {"p"}
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] in ended:
-                del self.open[depth:]
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in ended:
+                self.close_from(depth)
                 return
-            if self.open[depth][0] not in INLINE:
+            if self.open[depth].tag not in INLINE:
                 return
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                del self.open[depth:]
-                return
+        if self.tags[tag]:
+            depth = next(d for d in range(len(self.open) - 1, 0, -1) if self.open[d].tag == tag)
+            self.close_from(depth)
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.open[-1].skipped:
             self.parts.append(data)
 
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
-    """(style path, text) of the blocks of a page in their order; white space within a block is one space."""
+    """(place in the style tree, text) of the blocks of a page in their order; white space within a block is one space."""
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    left = 0
+    for _, text, branch in parser.blocks:
+        if branch is None:
+            left += len(text)
+        else:
+            branch.own += len(text)
+    # Inner branches come after outer ones.
+    for branch in reversed(parser.branches):
+        branch.size += branch.own
+        if branch.outer is not None:
+            branch.outer.size += branch.size
+            branch.outer.article |= branch.article
+    for branch in parser.branches:
+        reachable = branch.outer is None or branch.outer.shown
+        if reachable and branch.article and branch.size > MOST_CUT * left:
+            branch.shown = True
+            left += branch.own
+    return [(style, text) for style, text, branch in parser.blocks if branch is None or branch.shown]
 
 
 def host_of(url: str) -> F.Column:
@@ -157,10 +214,11 @@ def extract_main_text(
 
     Blocks are joined by an empty line. A branch of less than
     ``least_importance`` is cut where the host has it on ``least_pages`` pages
-    or more; rarer ones say too little about the template. A null page has an
-    empty text. Added columns replace those of the same name.
+    or more; rarer ones say too little about the template. Pages without a
+    readable URL belong to no site, and nothing is cut from them as its template.
+    A null page has an empty text. Added columns replace those of the same name.
     """
-    template = style_nodes(pages, url_col, html_col).where((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
+    template = style_nodes(pages, url_col, html_col).where((F.col("host") != "") & (F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
     cut = stored(template.groupBy("host").agg(F.collect_set("path").alias("cut")), "site-templates")
     kept = [f for f in pages.schema.fields if f.name not in ("text", "n_chars")]
     columns = F.struct(*[F.col(f"`{f.name}`") for f in kept]).alias("page")

@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -45,6 +46,29 @@ def test_page_without_its_surroundings():
     assert [text for _, text in main_text.page_blocks(html)] == ["Fish & chips", "One two three é", "four", "a", "b"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="no-sidebar"><nav>Menu</nav><article><h1>Title</h1><p>{0}</p></article><div class="comments"><p>First!</p></div></body>',
+        '<body><form class="search"><div class="menu">Home</div><main><h1>Title</h1><p>{0}</p></main></form></body>',
+        '<body>Hi<article class="post comments-open"><h1>Title</h1><p>{0}</p><section class="comments"><article>First!</article></section></article></body>',
+    ],
+)
+def test_misleading_names_leave_the_article(page):
+    # Made-up pages whose body, form or article carries the name of another part.
+    story = "A long story. " * 9
+    texts = [text for _, text in main_text.page_blocks(page.format(story))]
+    assert texts[-2:] == ["Title", story.strip()] and "First!" not in texts and "Home" not in texts
+
+
+def test_deep_pages_take_linear_time():
+    page = "<div class=a>x" * 40_000
+    start = time.perf_counter()
+    blocks = main_text.page_blocks(page)
+    assert len(blocks) == 40_000 and max(len(style) for style, _ in blocks) == 16
+    assert time.perf_counter() - start < 5
+
+
 def test_repeated_branch_of_a_site_is_cut(spark):
     # Every page of the first host repeats one sentence in an element without a telling name.
     page = "<body><div class=x7>Same words everywhere</div><article><p>Story {0} of {0}</p></article></body>"
