@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpmart.operators.keys import ROW, in_global_order, latest_per_key, with_previous
@@ -51,6 +51,34 @@ def stock_ageing_by_warehouse(stg_stock_ledger: DataFrame, as_of: dt.date = dt.d
     )
 
 
+def stock_value_by_month_end(stg_stock_ledger: DataFrame) -> DataFrame:
+    """Items and stock value of every warehouse at each month's end, balances carried over quiet months.
+
+    Only months with movements are computed for a pair, each as the change
+    against the pair's month before. A warehouse's value is the running sum of
+    its changes, so no pair is repeated for every month of its life.
+    """
+    dated = stg_stock_ledger.where(c("item_code").isNotNull() & c("warehouse").isNotNull() & c("posting_date").isNotNull())
+    rows = dated.select(*PAIR, F.last_day("posting_date").alias("month_end"), "posting_date", "entry_id", "stock_value")
+    last = latest_per_key(rows, [*PAIR, "month_end"], [c("posting_date").desc(), c("entry_id").desc()])
+    # A pair has one row for each month at most.
+    in_turn = Window.partitionBy(*PAIR).orderBy("month_end")
+    value = F.coalesce("stock_value", F.lit(0)).cast(QUANTITY)
+    changes = last.select("warehouse", "month_end", (F.row_number().over(in_turn) == 1).alias("starts"), (value - F.lag(value, 1, 0).over(in_turn)).alias("change"))
+    monthly = changes.groupBy("warehouse", "month_end").agg(F.count_if("starts").alias("started"), F.sum("change").alias("change"))
+    newest = rows.agg(F.max("month_end").alias("newest"))
+    span = F.sequence(F.trunc("first", "month"), F.trunc("newest", "month"), F.expr("INTERVAL 1 MONTH"))
+    months = monthly.groupBy("warehouse").agg(F.min("month_end").alias("first")).crossJoin(F.broadcast(newest))
+    months = months.select("warehouse", F.explode(span).alias("month")).select("warehouse", F.last_day("month").alias("month_end"))
+    so_far = Window.partitionBy("warehouse").orderBy("month_end")
+    return months.join(monthly, ["warehouse", "month_end"], "left").select(
+        "warehouse",
+        "month_end",
+        F.coalesce(F.sum("started").over(so_far), F.lit(0)).alias("items"),
+        F.coalesce(F.sum("change").over(so_far), F.lit(0)).cast(QUANTITY).alias("stock_value"),
+    )
+
+
 def stock_ledger_continuity(stg_stock_ledger: DataFrame) -> DataFrame:
     """Per pair, where the balance is not the balance before plus the movement.
 

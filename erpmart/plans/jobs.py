@@ -544,6 +544,10 @@ def stock_ageing_by_warehouse(spark, source_dir):
     return inventory.stock_ageing_by_warehouse(_w(spark, source_dir).stg_stock_ledger)
 
 
+def stock_value_by_month_end(spark, source_dir):
+    return inventory.stock_value_by_month_end(_w(spark, source_dir).stg_stock_ledger)
+
+
 def stock_ledger_continuity(spark, source_dir):
     return inventory.stock_ledger_continuity(_w(spark, source_dir).stg_stock_ledger)
 
@@ -588,6 +592,11 @@ def load_material_requests(spark, source_dir):
     return pipeline.counts_frame(spark, rows, ["layer", "entity", "row_count"])
 
 
+def reconcile_staging_rows(spark, source_dir):
+    """Count every raw row as staged or set aside, and store the latter with the reason."""
+    return pipeline.set_aside_rows(_w(spark, source_dir).raw, table_folder(spark, "rows_set_aside"))
+
+
 def build_staging_layer(spark, source_dir):
     folder = run_folder(spark, "build_staging_layer")
     settings = BuildSettings.from_session(spark)

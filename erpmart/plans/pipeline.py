@@ -23,15 +23,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from erpmart.operators import quality
+from erpmart.operators import quality, reconcile
 from erpmart.operators.staging import stg_material_request, stg_material_request_item
 from erpmart.plans.warehouse import Warehouse
 from erpmart.settings import BuildSettings
 from erpmart.sources.landing import land_tables, write_table
 from erpmart.sources.raw import conform_raw, read_raw
 from erpmart.sources.schemas import RAW_TABLES, REQUEST_TABLES
-from erpmart.sources.versioned import committed
+from erpmart.sources.versioned import committed, version_path, write_next
 
 STAGING_TABLES = (
     "stg_customer",
@@ -197,6 +198,23 @@ def load_material_requests(spark: SparkSession, source_dir: str, warehouse_dir:
     return rows + [("staging", t, write_table(df, layer_path(warehouse_dir, "staging", t))) for t, df in tables.items()]
 
 
+def set_aside_rows(raw: Callable[[str], DataFrame], folder: str) -> DataFrame:
+    """Store the raw rows that staging leaves out, with the reason, and count all rows by ``table_name`` and ``outcome``.
+
+    Each table's rows become the newest version of ``<folder>/<table>``, which replaces the earlier copy for readers.
+    """
+    staged = F.col(reconcile.OUTCOME) == reconcile.STAGED
+    counts = None
+    for table, marked in reconcile.outcomes(raw).items():
+        root = f"{folder.rstrip('/')}/{table}"
+        version = write_next(marked.where(~staged), root)
+        left_out = marked.sparkSession.read.parquet(version_path(root, version)).select(reconcile.OUTCOME)
+        rows = left_out.unionByName(marked.where(staged).select(reconcile.OUTCOME))
+        found = rows.groupBy(F.lit(table).alias("table_name"), reconcile.OUTCOME).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = found if counts is None else counts.unionByName(found)
+    return counts
+
+
 def run_quality_checks(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Run the readiness checks on the stored facts, store the verdicts and return them."""
     facts = {t: read_layer(spark, warehouse_dir, "mart", t) for t in READINESS_TABLES}

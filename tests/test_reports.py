@@ -96,3 +96,17 @@ def test_line_counts_once_for_each_attribute_value(spark):
         ("attribute:COLOUR", "red", "s", 5), ("attribute:COLOUR", "red", "n", 2), ("attribute:COLOUR", "Red", "s", 5),
         ("attribute:COLOUR", "Red", "n", 2), ("attribute:SIZE", None, "s", 5), ("attribute:SIZE", None, "n", 2),
     }
+
+
+def test_month_end_values_carry_over_quiet_months(spark):
+    rows = [("1", "a", "w", "2026-01-05", 1, 1, 10), ("2", "a", "w", "2026-01-05", 1, 1, 12), ("3", "b", "w", "2026-02-01", 1, 1, 5),
+            ("4", "a", "w", "2026-04-30", 1, 1, 7), ("5", "a", "v", "2026-03-01", 1, 1, -3)]
+    found = {(r.warehouse, r.month_end.month): (r["items"], r.stock_value) for r in inventory.stock_value_by_month_end(ledger(spark, rows)).collect()}
+    assert found == {("w", 1): (1, 12), ("w", 2): (2, 17), ("w", 3): (2, 17), ("w", 4): (2, 12), ("v", 3): (1, -3), ("v", 4): (1, -3)}
+
+
+def test_every_raw_row_has_one_outcome(spark, data_root):
+    source = str(data_root / "odd")
+    counts = jobs.reconcile_staging_rows(spark, source).groupBy("table_name").agg(F.sum("row_count").alias("n")).collect()
+    assert {r.table_name: r.n for r in counts} == {r.table_name: spark.read.parquet(f"{source}/{r.table_name}.parquet").count() for r in counts}
+    assert len(counts) == 14
