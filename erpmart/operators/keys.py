@@ -108,10 +108,14 @@ def with_dense_key_by_id(df: DataFrame, ids: DataFrame, key: str, id_col: str) -
     one, which come first, are numbered one after the other.
     """
     named = F.coalesce(id_col, F.lit("")).alias(_ID)
+    numbered = with_dense_key(ids.select(named), key, [_ID])
+    rows = df.select("*", named)
+    if numbered.groupBy(_ID).count().where("count > 1").isEmpty():
+        return rows.join(numbered, _ID).select(key, *df.columns)
     # Repeats have consecutive positions, so the first one places them all.
-    firsts = with_dense_key(ids.select(named), key, [_ID]).groupBy(_ID).agg(F.min(key).alias(_OFFSET))
+    firsts = numbered.groupBy(_ID).agg(F.min(key).alias(_OFFSET))
     place = F.row_number().over(Window.partitionBy(_ID).orderBy(_ID))
-    return df.select("*", named).join(firsts, _ID).select((F.col(_OFFSET) + place - 1).alias(key), *df.columns)
+    return rows.join(firsts, _ID).select((F.col(_OFFSET) + place - 1).alias(key), *df.columns)
 
 
 def latest_per_key(
