@@ -3,7 +3,7 @@
 The probability of a token is that of its class in its context times that of
 the token among the class in the same context. Both come from softmaxes over
 the summed weights of the context's features: the word before, the classes of
-the two words before, and a skip feature of the classes further back, all
+the two words before, and as a skip feature the word two places before, all
 hashed into one weight table.
 A choice among many classes or words is a tree of small softmaxes, so that a
 token costs a few short rows of weights instead of a weight for each class.
@@ -152,19 +152,15 @@ class ClassModel:
     def features(self, index: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Hashes of the features of each token's context."""
         classes = np.append(self.classes, len(self.mass) - 1)[index].astype(np.int64)
-        # Nothing before a text: one more class and token.
         size = len(index)
-        before = np.full((4, size), len(self.mass), np.uint64)
         place = np.arange(size) - np.repeat(bounds[:-1], np.diff(bounds))
-        for back in range(1, 5):
-            inside = place[back:] >= back
-            before[back - 1, back:][inside] = classes[: size - back][inside]
-        words = np.full((2, size), len(self.tokens) + 1, np.uint64)
+        # Nothing before a text: one more class and token.
+        before, words = np.full((2, size), len(self.mass), np.uint64), np.full((2, size), len(self.tokens) + 1, np.uint64)
         for back in (1, 2):
             inside = place[back:] >= back
+            before[back - 1, back:][inside] = classes[: size - back][inside]
             words[back - 1, back:][inside] = index[: size - back][inside]
-        pair = before[0] * np.uint64(len(self.mass) + 1) + before[1]
-        context = np.stack([words[0], pair, words[1]])
+        context = np.stack([words[0], before[0] * np.uint64(len(self.mass) + 1) + before[1], words[1]])
         context = context * np.uint64(FEATURES) + np.arange(FEATURES, dtype=np.uint64)[:, None]
         context *= _MIX
         return context ^ (context >> np.uint64(32))
