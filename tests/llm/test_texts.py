@@ -164,8 +164,9 @@ def test_passages_with_replaced_words(spark, odd_rows, no_rows):
     ]
     benchmark = spark.createDataFrame([(10, " ".join(item)), (11, None), (12, ""), (13, "too short")], "item_id long, text string")
     documents = spark.createDataFrame(rows, "doc_id long, text string")
-    for block_bytes in (1 << 20, 60):
-        found = decontamination.find_passages(documents, "doc_id", "text", benchmark, block_bytes=block_bytes).collect()
+    # A filter of two cells lets nearly every seed pass; the result must not change.
+    for cells in (1 << 20, 2):
+        found = decontamination.find_passages(documents, "doc_id", "text", benchmark, filter_cells=cells).collect()
         assert {(r.id, r.item) for r in found} == {(1, 10), (2, 10), (5, 10)}
     assert {r.id: r.matched_words for r in found} == {1: 30, 2: 28, 5: 13}
     for empty in (no_rows, odd_rows):
@@ -173,6 +174,40 @@ def test_passages_with_replaced_words(spark, odd_rows, no_rows):
     assert decontamination.contaminated_documents(documents, benchmark.limit(0)).count() == 0
 
 
+def best_agreement(text, item, window=13):
+    """Share of agreeing words in the best pair of windows, by trying all of them."""
+    size = min(window, len(item))
+    pairs = ((i, j) for i in range(len(text) - size + 1) for j in range(len(item) - size + 1))
+    agreeing = (sum(a == b for a, b in zip(text[i : i + size], item[j : j + size], strict=True)) for i, j in pairs)
+    return max(agreeing, default=0) / max(1, size)
+
+
+def test_passages_equal_a_search_of_all_windows(spark):
+    pick = random.Random(5)
+    # Few different words, so that many windows agree in part by chance.
+    items = {n: pick.choices("abcdefghijkl", k=n) for n in range(1, 31)}
+    texts = {}
+    for number in range(240):
+        passage = list(items[number % 30 + 1])
+        for place in pick.sample(range(len(passage)), min(len(passage), pick.randrange(5))):
+            passage[place] = "other"
+        texts[number] = pick.choices("abcdefghijkl", k=pick.randrange(12)) + passage + pick.choices("mnopq", k=pick.randrange(5))
+    expected = {(t, i): best_agreement(text, item) for t, text in texts.items() for i, item in items.items()}
+    expected = {pair: share for pair, share in expected.items() if share >= 0.8}
+    tables = [spark.createDataFrame([(k, " ".join(v)) for k, v in rows.items()], "key long, text string") for rows in (texts, items)]
+    found = decontamination.find_passages(tables[0], "key", "text", tables[1], "key").collect()
+    assert {(r.id, r.item): pytest.approx(r.similarity) for r in found} == expected and len(found) == len(expected)
+    long_items = decontamination.find_passages(tables[0], "key", "text", tables[1], "key", least_words=5).collect()
+    assert {(r.id, r.item) for r in long_items} == {pair for pair in expected if pair[1] >= 5}
+
+
+def test_texts_that_repeat_one_word(spark):
+    # Made up: a million equal words against an item that repeats the word too.
+    rows = spark.createDataFrame([(1, "ha " * 1_000_000), (2, "ha " * 12)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "ha " * 200)], "item_id long, text string")
+    assert [(r.doc_id, r.similarity) for r in decontamination.contaminated_documents(rows, benchmark).collect()] == [(1, 1.0)]
+
+
 # Language model ------------------------------------------------------------------------
 def test_language_model_counts_and_gain(spark, data_root):
     documents = spark.read.parquet(str(data_root / "odd" / "documents.parquet"))
