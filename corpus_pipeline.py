@@ -56,8 +56,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = find_passages(docs, "doc_id", "text", table(spark, sf_dir, "benchmark"))
+    """Documents that hold no passage of a benchmark item.
+
+    Items under five words are left out: they are common phrases that clean texts use too.
+    """
+    found = find_passages(docs, "doc_id", "text", table(spark, sf_dir, "benchmark"), least_words=5)
     return _without(docs, found.select(F.col("id").alias("doc_id")).distinct())
 
 
