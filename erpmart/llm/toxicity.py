@@ -6,8 +6,8 @@ all hashed. The machine adds a weight for each term and, for every pair of terms
 that occur together, the product of their factor vectors, so that a harmless
 word beside another can count although neither does alone.
 
-Only terms that are associated with the label in the training sample enter the
-machine; all others have weight and factors zero.
+Terms that tell about the label in the training sample enter the machine, alone
+or only together with another term; all others have weight and factors zero.
 """
 
 from __future__ import annotations
@@ -54,6 +54,11 @@ class FactorizationMachine:
         logit = self.bias + row_sums(self.weights[found], bounds) + ((sums**2).sum(1) - squares) / 2
         return 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
 
+    def logits(self, x: np.ndarray) -> np.ndarray:
+        """Log odds of the label for rows of 0/1 terms, one column for each term of the machine."""
+        sums = x @ self.factors
+        return self.bias + x @ self.weights + ((sums**2).sum(1) - x @ (self.factors**2).sum(1)) / 2
+
     def found_terms(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Indices of the machine's terms in each text, each once, and each text's range of them."""
         hashes, bounds = term_hashes(texts)
@@ -87,12 +92,16 @@ def text_terms(df: DataFrame, text_col: str, label_col: str) -> DataFrame:
     return expand_texts(rows, "text", "row long, label int, terms array<long>", make_worker)
 
 
-def associated_terms(sets: DataFrame, positives: int, negatives: int, most: int, least_rows: int) -> list[int]:
-    """The ``most`` terms whose presence tells most about the label (likelihood-ratio statistic)."""
-    counts = sets.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
+def term_counts(sets: DataFrame) -> DataFrame:
+    """In how many texts with label 1 (``pos``) and 0 (``neg``) each term occurs."""
+    return sets.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count(F.when(F.col("label") == 1, 1)).cast("double").alias("pos"),
         F.count(F.when(F.col("label") == 0, 1)).cast("double").alias("neg"),
     )
+
+
+def associated_terms(counts: DataFrame, positives: int, negatives: int, most: int, least_rows: int) -> list[int]:
+    """The ``most`` terms whose presence tells most about the label (likelihood-ratio statistic)."""
     total = positives + negatives
 
     def part(cell, row, column):
@@ -109,6 +118,64 @@ def associated_terms(sets: DataFrame, positives: int, negatives: int, most: int,
     return [r.term for r in ranked.orderBy(F.desc("statistic"), "term").limit(most).select("term").collect()]
 
 
+def frequent_terms(counts: DataFrame, most: int, least_rows: int) -> list[int]:
+    """The ``most`` terms that occur in most texts, whatever their label."""
+    met = F.col("pos") + F.col("neg")
+    return [r.term for r in counts.where(met >= least_rows).orderBy(met.desc(), "term").limit(most).select("term").collect()]
+
+
+def paired_terms(x: np.ndarray, y: np.ndarray, most_pairs: int = 20, least: float = 40) -> np.ndarray:
+    """Columns of the 0/1 terms ``x`` that tell about the label ``y`` together with another.
+
+    Among the texts with one term of such a pair, the label depends on the
+    other, and the other way round (both likelihood-ratio statistics reach ``least``).
+    An insult and a usual word are no pair: beside the insult the word tells nothing.
+    Texts with the strongest pair are set aside before the next one is sought,
+    so that a term does not come with every word of its language.
+    """
+    x, y, _ = distinct_rows(x, y)
+    chosen = set()
+    for _ in range(most_pairs):
+        strength = pair_strength(x.T @ x, x[y > 0].T @ x[y > 0])
+        first, second = divmod(int(strength.argmax()), x.shape[1])
+        if strength[first, second] < least:
+            break
+        chosen |= {first, second}
+        others = x[:, first] * x[:, second] == 0
+        x, y = x[others], y[others]
+    return np.array(sorted(chosen), int)
+
+
+def pair_strength(both: np.ndarray, labelled: np.ndarray) -> np.ndarray:
+    """How much each of two terms tells about the label beside the other.
+
+    ``both`` counts the texts with both terms, ``labelled`` those of them with label 1.
+    """
+    rows, positive = both.diagonal()[:, None], labelled.diagonal()[:, None]
+
+    def part(cell, row, column):
+        return cell * np.log(np.maximum(cell * rows, 1) / np.maximum(row * column, 1))
+
+    statistic = 2 * (
+        part(labelled, both, positive)
+        + part(both - labelled, both, rows - positive)
+        + part(positive - labelled, rows - both, positive)
+        + part(rows - both - positive + labelled, rows - both, rows - positive)
+    )
+    return np.minimum(statistic, statistic.T)
+
+
+def presence(sets: DataFrame, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``chosen`` terms (sorted) each text holds, as a 0/1 matrix, and the labels."""
+    wanted = F.array(*[F.lit(int(t)) for t in chosen.view(np.int64)])
+    found = sets.select("label", F.array_intersect("terms", wanted).alias("terms")).toArrow()
+    lists = found.column("terms").combine_chunks()
+    present = np.zeros((found.num_rows, len(chosen)), np.float32)
+    row = np.repeat(np.arange(found.num_rows), np.diff(lists.offsets.to_numpy()))
+    present[row, np.searchsorted(chosen, lists.flatten().to_numpy().view(np.uint64))] = 1
+    return present, found.column("label").to_numpy().astype(np.float32)
+
+
 def fit_machine(
     training: DataFrame,
     text_col: str,
@@ -116,11 +183,16 @@ def fit_machine(
     id_col: str,
     rows: int = 12_000,
     terms: int = 400,
+    pair_terms: int = 2_000,
     factors: int = 4,
     steps: int = 400,
 ) -> FactorizationMachine:
     """Fit on about ``rows`` labelled texts; label 1 is the one to find.
 
+    ``terms`` bounds the terms that tell about the label alone. Pairs are sought
+    among these and the ``pair_terms`` most frequent terms, in texts with label 1
+    that a machine without pairs misses and all texts with label 0.
+
     Rows with a null label are left out. Without both labels the machine
     scores every text with the label's share.
     """
@@ -128,33 +200,43 @@ def fit_machine(
     sets = stored(text_terms(sample_rows(labelled, id_col, rows), text_col, label_col), "toxicity-terms")
     sizes = {r.label: r["count"] for r in sets.groupBy("label").count().collect()}
     positives, negatives = sizes.get(1, 0), sizes.get(0, 0)
-    chosen = associated_terms(sets, positives, negatives, terms, least_rows=3) if positives and negatives else []
-    chosen = np.sort(np.array(chosen, np.int64).view(np.uint64))
     bias = float(np.log((positives + 0.5) / (negatives + 0.5)))
-    if not len(chosen):
-        return FactorizationMachine(chosen, bias, np.zeros(0), np.zeros((0, factors)))
-    wanted = F.array(*[F.lit(int(t)) for t in chosen.view(np.int64)])
-    found = sets.select("label", F.array_intersect("terms", wanted).alias("terms")).toArrow()
-    lists = found.column("terms").combine_chunks()
-    present = np.zeros((found.num_rows, len(chosen)), np.float32)
-    row = np.repeat(np.arange(found.num_rows), np.diff(lists.offsets.to_numpy()))
-    present[row, np.searchsorted(chosen, lists.flatten().to_numpy().view(np.uint64))] = 1
-    x, y = with_thinned_rows(present, found.column("label").to_numpy().astype(np.float32))
-    return train(chosen, x, y, bias, factors, steps)
+    if not positives or not negatives:
+        return FactorizationMachine(np.zeros(0, np.uint64), bias, np.zeros(0), np.zeros((0, factors)))
+    counts = stored(term_counts(sets), "toxicity-counts")
+    alone = associated_terms(counts, positives, negatives, terms, least_rows=3)
+    candidates = {*alone, *frequent_terms(counts, pair_terms, least_rows=20)}
+    candidates = np.sort(np.array(list(candidates), np.int64).view(np.uint64))
+    x, y = presence(sets, candidates)
+    telling = np.isin(candidates, np.array(alone, np.int64).view(np.uint64))
+
+    def fitted(used: np.ndarray) -> FactorizationMachine:
+        return train(candidates[used], *with_thinned_rows(x[:, used], y, telling[used]), bias, factors, steps)
+
+    machine = fitted(telling)
+    open_rows = (y == 0) | (machine.logits(x[:, telling]) < 0)
+    pairs = paired_terms(x[open_rows], y[open_rows])
+    return fitted(telling | np.isin(np.arange(len(candidates)), pairs)) if len(pairs) else machine
 
 
-def with_thinned_rows(x: np.ndarray, y: np.ndarray, copies: int = 4, share: float = 0.25) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and ``copies`` of each that keep only a ``share`` of its terms.
+def with_thinned_rows(
+    x: np.ndarray, y: np.ndarray, telling: np.ndarray | None = None, copies: int = 4, share: float = 0.25
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and ``copies`` of each that keep only a ``share`` of its ``telling`` terms (all by default).
 
     Texts with the label mostly hold several telling terms. The copies teach
     the machine what each is worth where it stands alone. A copy that lost all
-    terms says nothing about them and is left out.
+    of them says nothing about them and is left out. Terms that tell only in
+    pairs stay together.
     """
+    telling = np.ones(x.shape[1], bool) if telling is None else telling
+    some = x[:, telling].any(1)
     random = np.random.default_rng(11)
     rows, labels = [x], [y]
     for _ in range(copies):
-        thin = x * (random.random(x.shape, np.float32) < share)
-        useful = thin.any(1) | ~x.any(1)
+        thin = x.copy()
+        thin[:, telling] *= random.random((len(x), int(telling.sum())), np.float32) < share
+        useful = thin[:, telling].any(1) | ~some
         rows.append(thin[useful])
         labels.append(y[useful])
     return np.concatenate(rows), np.concatenate(labels)

@@ -92,6 +92,22 @@ def test_pair_of_harmless_words_is_learned():
     assert (logits > 0).tolist() == [False, False, True, False]
 
 
+def test_label_that_depends_on_a_pair_alone(spark):
+    # Made up: a third of all texts has label 1, and so has a third of those with "green" or with "tail".
+    # Either word alone tells nothing; both together always have label 1, as has "oaf".
+    pick = np.random.default_rng(3)
+    usual = [f"word{i}" for i in range(300)]
+    rows = []
+    for number in range(3000):
+        kind = number % 9
+        marks = (["green", "tail"], ["oaf"], ["oaf"], ["green"], ["tail"], ["green"], ["tail"], [], [])[kind]
+        rows.append((number, " ".join(pick.permutation([*pick.choice(usual, 30), *marks])), int(kind < 3)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.fit_machine(table.where("doc_id < 2000"), "text", "toxic", "doc_id")
+    held_out = toxicity.score_texts(table.where("doc_id >= 2000"), machine, "text").collect()
+    assert np.mean([r.predicted == r.toxic for r in held_out]) > 0.98
+
+
 def test_each_telling_term_counts_alone():
     # Label 1 comes with all of six terms at once, label 0 with none.
     x = np.repeat([[1.0] * 6, [0.0] * 6], [20, 180], axis=0).astype(np.float32)
